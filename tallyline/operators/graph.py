@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 64
 
 
@@ -20,6 +22,7 @@ def components(edges: DataFrame, group: str, src: str = "src", dst: str = "dst")
     `edges` has columns (group, src, dst); components never cross groups.
     Returns (group, vertex, label).
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = (
         edges.select(group, F.col(src).alias("v"), F.col(dst).alias("u"))
         .unionByName(edges.select(group, F.col(dst).alias("v"), F.col(src).alias("u")))

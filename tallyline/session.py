@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +40,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that persist intermediate tables, staging output or streaming checkpoints
     write below it, so that every executor and a restarted driver can reach them.
+    A local-mode session without the setting gets a fresh folder of its own (the
+    only case where the machine's temporary space is shared by every task); on a
+    cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="tallyline-")
+        spark.sparkContext.setCheckpointDir(root)
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure DataFrame.checkpoint() has a folder to write to."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), "tallyline", f"{name}-{uuid.uuid4().hex[:12]}")
