@@ -26,8 +26,9 @@ def stream_table(
     next micro-batch. The schema is taken from the table as it stands, never inferred
     per batch.
     """
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(root).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
