@@ -41,7 +41,10 @@ def parse_changes(changes: DataFrame, value_col: str = "msg_value") -> DataFrame
     """
     raw = F.col(value_col).cast("string")
     env = F.from_json(raw, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = changes.withColumn("env", env)
+    # The one-element explode fences the parse: without it the optimizer inlines the
+    # parsed struct into every filter and field that reads it, parsing each message
+    # once per extracted field instead of once.
+    parsed = changes.select("*", F.explode(F.array(env)).alias("env"))
     payload = F.col("env.payload")
     after = F.col("env.payload.after")
     not_json_object = F.when(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators import cdc, fleet, graph
 from tallyline.plans.inputs import Tables
 from tallyline.sources.schemas import POSITION_COLUMNS
+from tallyline.sources.tables import spread
 
 
 def parsed_changes(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.parse_changes(Tables(spark, root).bus_changes)
+    return cdc.parse_changes(spread(Tables(spark, root).bus_changes))
 
 
 def cdc_after_image(spark: SparkSession, root: str) -> DataFrame:
