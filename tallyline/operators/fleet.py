@@ -197,3 +197,87 @@ def position_history(pos_with_delivery: DataFrame) -> DataFrame:
         F.lead("event_time").over(w).alias("valid_to"),
         "kph", "lat", "lon",
     )
+
+
+def _cell(c: str, cells_per_degree: int) -> Column:
+    return F.floor(F.col(c).cast("decimal(20,10)") * cells_per_degree).cast("long")
+
+
+def stop_location_clusters(pos: DataFrame, cells_per_degree: int = 1000, min_reports: int = 3,
+                           min_vehicles: int = 2) -> DataFrame:
+    """Where buses habitually stand still: dense grid cells of stationary reports, merged when adjacent.
+
+    Stationary reports (kph = 0) are binned on a 1/cells_per_degree-degree grid
+    (about 110 m at 1/1000). A cell is dense when it holds at least `min_reports`
+    reports from `min_vehicles` vehicles. Dense cells that touch (including
+    diagonally) form one cluster via connected components; each cell links only to
+    its four forward neighbours, so the edge list grows linearly with dense cells.
+    One row per cluster: its id (smallest cell code), reports, vehicles, routes,
+    cells and the mean position of its reports.
+    """
+    from tallyline.operators.graph import components
+
+    still = pos.where(F.col("kph") == 0).select(
+        "id", "routeId", "lat", "lon",
+        _cell("lat", cells_per_degree).alias("cy"), _cell("lon", cells_per_degree).alias("cx"),
+    )
+    cells = still.groupBy("cy", "cx").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("id").alias("vehicles")
+    ).where((F.col("reports") >= min_reports) & (F.col("vehicles") >= min_vehicles))
+    code = F.col("cy") * F.lit(10_000_000) + F.col("cx")
+    dense = cells.select("cy", "cx", code.alias("cell"))
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    probes = dense.select("cell", F.explode(offsets).alias("o"), "cy", "cx").select(
+        "cell", (F.col("cy") + F.col("o.dy")).alias("ny"), (F.col("cx") + F.col("o.dx")).alias("nx")
+    )
+    edges = probes.join(
+        dense.select(F.col("cy").alias("ny"), F.col("cx").alias("nx"), F.col("cell").alias("dst")), ["ny", "nx"]
+    ).select(F.lit(0).alias("g"), F.col("cell").alias("src"), "dst")
+    selfloops = dense.select(F.lit(0).alias("g"), F.col("cell").alias("src"), F.col("cell").alias("dst"))
+    labels = components(edges.unionByName(selfloops), "g").select(F.col("vertex").alias("cell"), F.col("label").alias("cluster_id"))
+    tagged = still.withColumn("cell", code).join(labels, "cell")
+    return tagged.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("id").alias("vehicles"),
+        F.count_distinct("routeId").alias("routes"),
+        F.count_distinct("cell").alias("cells"),
+        F.avg("lat").alias("center_lat"),
+        F.avg("lon").alias("center_lon"),
+    )
+
+
+def headway_by_route(pos: DataFrame, cells_per_degree: int = 200, accuracy: int = 10_000) -> DataFrame:
+    """Time between successive buses passing the same point of a route and direction.
+
+    A point is a 1/cells_per_degree-degree grid cell (about 550 m at 1/200). A
+    vehicle's passage through a cell is its first report there in a visit (a new
+    visit starts after 30 minutes away); headway is the gap between consecutive
+    passages of different vehicles at the same (route, direction, cell). Windows
+    are partitioned by that point, so a busy route spreads over its cells.
+    One row per (routeId, directionId): passages, headways, and approximate
+    median and 90th-percentile headway in seconds, with the mean.
+    """
+    pts = pos.where(F.col("directionId").isNotNull()).select(
+        "routeId", "directionId", "id", "event_time",
+        _cell("lat", cells_per_degree).alias("cy"), _cell("lon", cells_per_degree).alias("cx"),
+    )
+    visit_w = Window.partitionBy("routeId", "directionId", "cy", "cx", "id").orderBy("event_time")
+    gap = F.col("event_time") - F.lag("event_time").over(visit_w)
+    passages = pts.withColumn("gap", gap).where(F.col("gap").isNull() | (F.col("gap") > 1_800_000))
+    point_w = Window.partitionBy("routeId", "directionId", "cy", "cx").orderBy("event_time", "id")
+    prev_t = F.lag("event_time").over(point_w)
+    prev_id = F.lag("id").over(point_w)
+    headways = passages.select(
+        "routeId", "directionId",
+        F.when(prev_id != F.col("id"), (F.col("event_time") - prev_t) / F.lit(1000.0)).alias("headway_s"),
+    )
+    q = F.percentile_approx("headway_s", [0.5, 0.9], accuracy)
+    return headways.groupBy("routeId", "directionId").agg(
+        F.count(F.lit(1)).alias("passages"),
+        F.count("headway_s").alias("headways"),
+        q.alias("q"),
+        F.avg("headway_s").alias("mean_headway_s"),
+    ).select(
+        "routeId", "directionId", "passages", "headways",
+        F.col("q")[0].alias("median_headway_s"), F.col("q")[1].alias("p90_headway_s"), "mean_headway_s",
+    )

@@ -105,3 +105,11 @@ def vehicle_platoons(spark: SparkSession, root: str) -> DataFrame:
     latest = cdc.latest_per_key(cdc.keyed_versions(parsed_changes(spark, root)))
     return graph.platoons(latest)
 
+
+
+def stop_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.stop_location_clusters(_positions(spark, root))
+
+
+def headway_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.headway_by_route(_positions(spark, root))
