@@ -120,3 +120,8 @@ def dimension_conform(spark: SparkSession, root: str) -> DataFrame:
 def retail_load_validation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audit.load_validation({"store": t.stores, "calendar": t.retail_calendar})
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ra.demand_forecast(t.store_sales, t.retail_calendar)
