@@ -1,9 +1,11 @@
-"""Connected components over per-route vehicle links, by iterative min-label propagation.
+"""Connected components of an edge list, by contracting neighbourhoods into stars.
 
-Each round is one join and one aggregate over the edge list; the driver only
-counts changed labels to decide whether to stop, and each round's labels are
-checkpointed to the shared checkpoint folder so lineage stays one round deep.
-Rounds needed grow with the longest chain in a component, not with data size.
+Each round hangs every vertex below the smallest vertex it can see, first over its
+larger neighbours and then over its smaller ones. Paths shorten by a constant factor
+per round, so the number of rounds grows with the logarithm of the longest chain,
+whatever the size of the input. The driver only reads one count and one checksum per
+round; each round is checkpointed to the shared folder, so lineage stays short and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -13,39 +15,53 @@ from pyspark.sql import functions as F
 
 from tallyline.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
+
+def _larger_to_least(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """For each vertex, link its larger neighbours to the least vertex among it and them."""
+    both = pairs.unionByName(pairs.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy(*keys, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        both.where(F.col("v") > F.col("u"))
+        .join(least, [*keys, "u"])
+        .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _smaller_to_least(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """For each vertex, link it and its smaller neighbours to the least of them."""
+    least = pairs.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+    moved = pairs.join(least, [*keys, "u"]).where(F.col("v") != F.col("m"))
+    return (
+        moved.select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+        .unionByName(least.select(*keys, "u", F.col("m").alias("v")))
+        .distinct()
+    )
 
 
-def components(edges: DataFrame, group: str, src: str = "src", dst: str = "dst") -> DataFrame:
+def components(edges: DataFrame, group: str | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex of an undirected edge list with the smallest vertex of its component.
 
-    `edges` has columns (group, src, dst); components never cross groups.
-    Returns (group, vertex, label).
+    `edges` has columns (src, dst) and, if named, `group`; components never cross
+    groups. An edge from a vertex to itself only states that the vertex exists.
+    Edges with a null end are ignored. Returns (group, vertex, label).
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = (
-        edges.select(group, F.col(src).alias("v"), F.col(dst).alias("u"))
-        .unionByName(edges.select(group, F.col(dst).alias("v"), F.col(src).alias("u")))
-        .distinct()
-        .checkpoint()
+    keys = [group] if group else []
+    given = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        *keys, F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")
+    ).distinct().checkpoint()
+    pairs, before = given.where(F.col("u") != F.col("v")), None
+    while True:
+        state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "u", "v").cast("decimal(38,0)"))).first()
+        if state[0] == 0 or state == before:
+            break
+        pairs, before = _smaller_to_least(_larger_to_least(pairs, keys), keys).checkpoint(), state
+    vertices = given.select(*keys, F.col("u").alias("vertex")).union(given.select(*keys, "v")).distinct()
+    stars = pairs.select(*keys, F.col("u").alias("vertex"), F.col("v").alias("label"))
+    return vertices.join(stars, [*keys, "vertex"], "left").select(
+        *keys, "vertex", F.coalesce("label", "vertex").alias("label")
     )
-    labels = both.groupBy(group, "v").agg(F.least(F.col("v"), F.min("u")).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        neighbour = (
-            both.join(labels.select(group, F.col("v").alias("u"), F.col("label").alias("nl")), [group, "u"])
-            .groupBy(group, "v")
-            .agg(F.min("nl").alias("nl"))
-        )
-        updated = (
-            labels.join(neighbour, [group, "v"], "left")
-            .select(group, "v", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            return labels.withColumnRenamed("v", "vertex")
-    raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
 
 
 def platoons(latest: DataFrame) -> DataFrame:
