@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -160,3 +160,10 @@ def prefix_token_counts(text: Column, tokenizer: str) -> Column:
             yield pd.Series([at_every_prefix(x or "", known) for x in batch])
 
     return counted(text)
+
+
+def count_documents(documents: DataFrame, tokenizer: str, limit: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_bytes, n_tokens, over_limit) of every row."""
+    return documents.select(
+        F.col(key), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), token_count(F.col(text), tokenizer).alias("n_tokens")
+    ).withColumn("over_limit", F.col("n_tokens") > limit)
