@@ -18,6 +18,10 @@ partial aggregation collapses repeated versions before the shuffle.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -230,3 +234,51 @@ def capture_latency(parsed: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("max_ms").cast("bigint").alias("max_ms"),
         )
     )
+
+
+def _field_kinds(value: object, path: str) -> Iterator[tuple[str, str]]:
+    """Path and kind of every field of a JSON object, nested objects included."""
+    if isinstance(value, dict):
+        if path:
+            yield path, "object"
+        for name, inner in value.items():
+            yield from _field_kinds(inner, f"{path}.{name}" if path else name)
+    elif value is None:
+        yield path, "null"
+    else:
+        yield path, {bool: "boolean", int: "bigint", float: "double"}.get(type(value), "string")
+
+
+def message_schema(changes: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """The messages' fields and their types, read from the messages themselves in one pass.
+
+    One row per leaf field: field_path (names joined by dots) and spark_type, the
+    narrowest of bigint, double and boolean that holds all values, else string.
+    Messages that are null or no JSON object are passed over. Each task reports a
+    field once per batch, so the shuffle grows with the fields, not the messages.
+    """
+
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: set[tuple[str, str]] = set()
+            for text in batch.column(0).to_pylist():
+                try:
+                    message = json.loads(text)
+                except ValueError:
+                    continue
+                if isinstance(message, dict):
+                    found.update(_field_kinds(message, ""))
+            paths, names = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"field_path": pa.array(paths, pa.string()), "kind": pa.array(names, pa.string())})
+
+    seen = (
+        changes.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("string"))
+        .mapInArrow(kinds, "field_path string, kind string")
+        .groupBy("field_path").agg(F.array_remove(F.array_sort(F.collect_set("kind")), "null").alias("kinds"))
+    )
+    only = lambda *names: F.col("kinds") == F.array(*map(F.lit, names))
+    return seen.where(~F.array_contains("kinds", "object")).select(
+        "field_path",
+        F.when(only("bigint"), "bigint").when(only("double") | only("bigint", "double"), "double")
+        .when(only("boolean"), "boolean").otherwise("string").alias("spark_type"),
+    )

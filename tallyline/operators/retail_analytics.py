@@ -158,11 +158,12 @@ def days_of_supply(sales: DataFrame, stock: DataFrame, days: int = 28) -> DataFr
     """Stock cover per stock day: on-hand over the mean daily quantity of the trailing `days` days.
 
     Daily sales and stock days are merged into one timeline per store and product
-    and a range window sums the trailing days; no range join is needed.
+    and a range window sums the trailing days; no range join is needed. Stock rows
+    with a null key are kept and have no sales.
     """
     sold = daily_sales(sales).select("store_key", "prod_key", F.col("sales_date").alias("cal_dt"), "qty",
                                      F.lit(None).cast(_DEC).alias("on_hand"), F.lit(False).alias("is_stock"))
-    held = stock_days(stock).where(F.col("store_key").isNotNull() & F.col("prod_key").isNotNull()).select(
+    held = stock_days(stock).select(
         "store_key", "prod_key", "cal_dt", F.lit(None).cast(_DEC).alias("qty"), "on_hand", F.lit(True).alias("is_stock")
     )
     timeline = sold.unionByName(held).groupBy("store_key", "prod_key", "cal_dt").agg(

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import cdc, fleet, graph
+from tallyline.operators import cdc, fleet, graph, models
 from tallyline.plans.inputs import Tables
 from tallyline.sources.schemas import POSITION_COLUMNS
-from tallyline.sources.tables import spread
+from tallyline.sources.tables import read_table
 
 
 def parsed_changes(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.parse_changes(spread(Tables(spark, root).bus_changes))
+    return cdc.parse_changes(Tables(spark, root).bus_changes)
 
 
 def cdc_after_image(spark: SparkSession, root: str) -> DataFrame:
     return cdc.after_image(parsed_changes(spark, root))
 
 
+def cdc_message_schema(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.message_schema(Tables(spark, root).bus_changes)
+
+
 def cdc_parse_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.outcome_counts(parsed_changes(spark, root))
 
@@ -113,3 +117,7 @@ def stop_location_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def headway_by_route(spark: SparkSession, root: str) -> DataFrame:
     return fleet.headway_by_route(_positions(spark, root))
+
+
+def travel_speed_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.expected_speeds(read_table(spark, root, "vehicle_reports"))

@@ -22,7 +22,7 @@ from tallyline.plans.inputs import Tables
 from tallyline.session import work_dir
 from tallyline.sinks.files import as_date, read_metrics, write_metrics, write_snapshot
 from tallyline.sources.schemas import FACT_DATE_COLUMN, SNAPSHOT_TABLES
-from tallyline.sources.snapshots import list_folder, read_checked, read_snapshot
+from tallyline.sources.snapshots import list_folder, read_checked, read_snapshot_file
 
 log = logging.getLogger(__name__)
 
@@ -85,13 +85,13 @@ def load_tables(spark: SparkSession, files: dict[str, str], warehouse: str) -> D
     )
 
 
-def missing_snapshots(spark: SparkSession, landing_dir: str, run_date: str | dt.date) -> list[str]:
-    """Names of the five tables whose snapshot for `run_date` is not in `landing_dir`."""
-    files = landing.snapshot_files(list_folder(spark, landing_dir))
-    present = {
-        r.table_name for r in files.where(F.col("snapshot_date") == F.lit(as_date(run_date))).select("table_name").distinct().collect()
-    }
-    return [t for t in landing.SNAPSHOT_TABLES if t not in present]
+def landed_snapshots(spark: SparkSession, landing_dir: str, run_date: str | dt.date) -> dict[str, str]:
+    """Path of each table's snapshot for `run_date` in `landing_dir`; month and day may lack their leading zero."""
+    day = as_date(run_date)
+    dates = {f"{day.year}-{month}-{d}" for month in (f"{day.month:02}", day.month) for d in (f"{day.day:02}", day.day)}
+    names = [f"{table}_{date}.csv" for table in landing.SNAPSHOT_TABLES for date in sorted(dates)]
+    files = landing.snapshot_files(list_folder(spark, landing_dir, names)).where(F.col("snapshot_date") == F.lit(day))
+    return {r.table_name: r.path for r in files.orderBy(F.desc("path")).collect()}
 
 
 def daily_report_run(spark: SparkSession, landing_dir: str, out: str, run_date: str | dt.date) -> tuple[DataFrame, list[str]]:
@@ -102,14 +102,13 @@ def daily_report_run(spark: SparkSession, landing_dir: str, out: str, run_date:
     report is written under date=<run_date>, replacing only that date, and read back.
     """
     run_date = as_date(run_date)
-    missing = missing_snapshots(spark, landing_dir, run_date)
+    landed = landed_snapshots(spark, landing_dir, run_date)
+    missing = [t for t in landing.SNAPSHOT_TABLES if t not in landed]
     if missing:
         log.warning("report for %s not run; missing snapshots: %s", run_date, ", ".join(missing))
         empty = report.weekly_metrics(*[read_empty(spark, t) for t in ("sales", "inventory", "calendar")])
         return empty, missing
-    sales = read_snapshot(spark, landing_dir, "sales", run_date)
-    stock = read_snapshot(spark, landing_dir, "inventory", run_date)
-    calendar = read_snapshot(spark, landing_dir, "calendar", run_date)
+    sales, stock, calendar = (read_snapshot_file(spark, landed[t], t) for t in ("sales", "inventory", "calendar"))
     write_metrics(report.weekly_metrics(sales, stock, calendar), out, run_date)
     return read_metrics(spark, out, run_date), []
 

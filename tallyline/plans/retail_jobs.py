@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import retail_analytics as ra
 from tallyline.operators import retail_audit as audit
+from tallyline.operators import models
 from tallyline.plans.inputs import Tables
+from tallyline.sources.tables import read_table
 
 
 def weekly_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +127,7 @@ def retail_load_validation(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ra.demand_forecast(t.store_sales, t.retail_calendar)
+
+
+def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.stockout_risk(read_table(spark, root, "shelf_stock"))

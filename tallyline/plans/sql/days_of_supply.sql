@@ -1,6 +1,5 @@
 -- Days of stock cover: on-hand over the mean daily quantity of the trailing 28 days.
-WITH d AS (SELECT store_key, prod_key, cal_dt, max(inventory_on_hand_qty) AS on_hand FROM stock_levels
-           WHERE store_key IS NOT NULL AND prod_key IS NOT NULL GROUP BY ALL),
+WITH d AS (SELECT store_key, prod_key, cal_dt, max(inventory_on_hand_qty) AS on_hand FROM stock_levels GROUP BY ALL),
 s AS (SELECT store_key, prod_key, trans_dt, sum(coalesce(sales_qty, 0)) AS qty FROM store_sales
       WHERE store_key IS NOT NULL AND prod_key IS NOT NULL AND trans_dt IS NOT NULL GROUP BY ALL),
 a AS (

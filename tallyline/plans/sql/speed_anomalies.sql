@@ -25,7 +25,7 @@ WITH ok AS (
     SELECT id, event_time, lat, lon, lag(event_time) OVER w AS prev_event_time, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
     FROM pos WINDOW w AS (PARTITION BY id ORDER BY event_time, record_id NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST)
 ), d AS (
-    SELECT id, event_time, prev_event_time, 2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(lat) - radians(plat)) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2)))) AS distance_km FROM s WHERE event_time > prev_event_time
+    SELECT id, event_time, prev_event_time, CASE WHEN lat + lon + plat + plon IS NOT NULL THEN 2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin((radians(lat) - radians(plat)) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2)))) END AS distance_km FROM s WHERE event_time > prev_event_time
 )
 SELECT *, distance_km / ((event_time - prev_event_time)::DOUBLE / 3600000.0) AS implied_kph FROM d
 WHERE distance_km / ((event_time - prev_event_time)::DOUBLE / 3600000.0) > 150

@@ -33,15 +33,3 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it arrives in fewer splits than that.
-
-    Parsing message text is CPU-bound; a table stored as one large row group would
-    otherwise be parsed by a single task. A source that already has enough splits
-    is returned unchanged, so large inputs pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
