@@ -21,11 +21,13 @@ from tallyline.session import ensure_checkpoint_dir
 
 SIMILARITY = 0.95
 TABLES = 12
-#: Hashes that make up a bucket of a table.
-HASHES = 2
+#: Hashes that make up a bucket of a table: 2 million buckets for 64 dimensions, so that unlike vectors rarely meet.
+HASHES = 3
 ROTATIONS = 3
 #: Vectors of one bucket that meet in one task, at most twice: a larger bucket is compared block by block.
 BLOCK_ROWS = 1024
+#: Rows of small buckets that are handed to a task together, about.
+SHARD_ROWS = 1 << 13
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -73,10 +75,6 @@ def _usable(x) -> bool:
     return bool(np.isfinite(v).all() and v.any())
 
 
-def _linked(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
-    return left @ right.T >= similarity
-
-
 def _already_met(a: np.ndarray, b: np.ndarray, key: int) -> np.ndarray:
     """Which rows of a and b, given by their sorted buckets, also share a bucket before `key`."""
     met = np.zeros((len(a), len(b)), bool)
@@ -141,25 +139,39 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
         .join(hashed, "of")
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        bucket, low, high = int(group["bucket"].iat[0]), int(group["low"].iat[0]), int(group["high"].iat[0])
-        parts = [group[group["block"] == low], group[group["block"] == high]]
-        units = [np.frombuffer(b"".join(p["unit"]), "<f8").reshape(len(p), -1) if len(p) else None for p in parts]
-        if any(u is None for u in units):
-            return pd.DataFrame({"of": [], "n": [], "to": []})
-        found = _linked(*units, similarity)
-        if low == high:
-            found &= ~np.eye(len(found), dtype=bool)
-        ids, copies = [p["of"].to_numpy() for p in parts], [p["copies"].to_numpy() for p in parts]
-        spanning = _spanning(found, ids, low == high)
-        if found.any():
-            found &= ~_already_met(*(np.stack(p["buckets"].to_numpy()) for p in parts), bucket)
-        counts = [(ids[0], found @ copies[1])] + ([(ids[1], found.T @ copies[0])] if low != high else [])
+    shards = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // SHARD_ROWS
+
+    def compare(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.sort_values(["bucket", "low", "high"], kind="stable")
+        where = shard[["bucket", "low", "high"]].to_numpy()
+        cuts = np.flatnonzero((where[1:] != where[:-1]).any(axis=1)) + 1
+        units, keys = shard["unit"].to_numpy(), shard["buckets"].to_numpy()
+        of, copies, block = (shard[c].to_numpy() for c in ("of", "copies", "block"))
+        counts, joined = [], []
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shard)]):
+            bucket, low, high = where[a].tolist()
+            sides = [a + np.flatnonzero(block[a:b] == side) for side in (low, high)]
+            if not (len(sides[0]) and len(sides[1])):
+                continue
+            left, right = (np.frombuffer(b"".join(units[side]), "<f8").reshape(len(side), -1) for side in sides)
+            found = left @ right.T >= similarity
+            if low == high:
+                np.fill_diagonal(found, False)
+            if not found.any():
+                continue
+            joined.append(_spanning(found, [of[side] for side in sides], low == high))
+            found &= ~_already_met(np.stack(keys[sides[0]]), np.stack(keys[sides[1]]), bucket)
+            counts.append((of[sides[0]], found @ copies[sides[1]]))
+            if low != high:
+                counts.append((of[sides[1]], found.T @ copies[sides[0]]))
         out = [pd.DataFrame({"of": i, "n": n, "to": i})[n > 0] for i, n in counts]
-        out.append(pd.DataFrame({"of": spanning[0], "n": 0, "to": spanning[1]}))
-        return pd.concat(out)
+        out += [pd.DataFrame({"of": i, "n": 0, "to": to}) for i, to in joined]
+        return pd.concat(out) if out else pd.DataFrame({"of": [], "n": [], "to": []})
 
-    found = meeting.groupBy("bucket", "low", "high").applyInPandas(compare, "of long, n long, to long").groupBy("of", "to").agg(F.sum("n").alias("n")).checkpoint()
+    found = (
+        meeting.withColumn("shard", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(shards))).groupBy("shard")
+        .applyInPandas(compare, "of long, n long, to long").groupBy("of", "to").agg(F.sum("n").alias("n")).checkpoint()
+    )
     labels = components(found.where("of != to").select(F.col("of").alias("src"), F.col("to").alias("dst"))).withColumnRenamed("vertex", "of")
     classes = distinct.select("of", "copies", "least").join(labels, "of", "left").withColumn("label", F.coalesce("label", "of"))
     least = classes.groupBy("label").agg(F.min("least").alias("component_id"))
