@@ -43,6 +43,13 @@ def cut(rule: str, text: str) -> list[str]:
     return _pattern(rule, end).findall(text)
 
 
+#: Bits that hold an id, and a number above all merges.
+ID_BITS = 24
+NO_MERGE = 1 << 62
+#: Bytes from which on a piece is merged with a queue.
+LONG_PIECE = 100
+
+
 def byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if printable in Latin-1, else the next free one from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -61,8 +68,9 @@ class BytePairs:
         self.mark: str = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        # What each pair becomes, below its place in the merge list, so that the least number is merged first.
         self.merges = {
-            (self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(map(tuple, model["merges"]))
+            (self.ids[a], self.ids[b]): rank << ID_BITS | self.ids[a + b] for rank, (a, b) in enumerate(map(tuple, model["merges"]))
         }
         letters = byte_letters()
         self.first = [self.ids[c] for c in letters]
@@ -83,24 +91,39 @@ class BytePairs:
 
     def merged(self, symbols: list[int]) -> list[int]:
         """Join neighbours, always the pair that comes first in the merge list, leftmost first, until none is left."""
+        if len(symbols) > LONG_PIECE:
+            return self._merged_long(symbols)
+        get, ids = self.merges.get, list(symbols)
+        steps = [get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while steps and (step := min(steps)) != NO_MERGE:
+            i = steps.index(step)
+            ids[i : i + 2] = [step & (1 << ID_BITS) - 1]
+            del steps[i]
+            if i:
+                steps[i - 1] = get((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(steps):
+                steps[i] = get((ids[i], ids[i + 1]), NO_MERGE)
+        return ids
+
+    def _merged_long(self, symbols: list[int]) -> list[int]:
+        """The same with a queue of pairs, whose time hardly grows faster than the piece."""
         merges, ids, end = self.merges, list(symbols), len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [(*merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
-        queue = [(rank, i, new, a, b) for rank, new, i, a, b in queue]
+        queue = [(merges[pair], i, *pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
         heapify(queue)
         while queue:
-            _, i, new, a, b = heappop(queue)
+            step, i, a, b = heappop(queue)
             j = after[i]
             if ids[i] != a or j >= end or ids[j] != b:
                 continue
-            ids[i], ids[j] = new, -1
+            ids[i], ids[j] = step & (1 << ID_BITS) - 1, -1
             k = after[i] = after[j]
             if k < end:
                 before[k] = i
-                if found := merges.get((new, ids[k])):
-                    heappush(queue, (found[0], i, found[1], new, ids[k]))
-            if (h := before[i]) >= 0 and (found := merges.get((ids[h], new))):
-                heappush(queue, (found[0], h, found[1], ids[h], new))
+            h = before[i]
+            for left, right in ((h, i), (i, k)):
+                if left >= 0 and right < end and (pair := (ids[left], ids[right])) in merges:
+                    heappush(queue, (merges[pair], left, *pair))
         return [x for x in ids if x >= 0]
 
     def token_bytes(self) -> list[bytes]:
