@@ -31,7 +31,9 @@ PASSAGE_WORDS = 12
 #: Labelled documents of either class that the models are fitted on, at most; this bounds their size.
 TRAINING_ROWS = 2_000
 THRESHOLD = 0.7
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
+#: Words whose letters are counted together when the models are fitted.
+FIT_WORDS = 20_000
 #: Scored words that a Python worker remembers before it starts over.
 REMEMBERED_WORDS = 1_000_000
 _START, _END = 2, 3
@@ -58,6 +60,25 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default:
     return np.where(keys[at] == wanted, values[at], default)
 
 
+def _merge_sequences(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct sequences, the context and the ending of each, and its summed counts."""
+    keys, before, shorter, amounts = (np.concatenate(column) for column in zip(*parts))
+    keys, one, where = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, before[one], shorter[one], np.column_stack([np.bincount(where, amounts[:, c], len(keys)) for c in (0, 1)])
+
+
+def _count_sequences(words: list[str], counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """For each context length, the sequences of some words as `_merge_sequences` returns them."""
+    data, offsets = utf8(pa.array(words, pa.large_string()))
+    letters, places = _spelled(data, offsets[:-1], offsets[1:])
+    each, sums = np.repeat(counts, np.diff(offsets) + 1, axis=0), running_hash(letters)
+    return [
+        _merge_sequences([(cut_hash(sums, places - n, places + 1), cut_hash(sums, places - n, places),
+                           cut_hash(sums, places - max(n - 1, 0), places + 1), each)])
+        for n in range(CONTEXT + 1)
+    ]
+
+
 @dataclass
 class SpellingModels:
     """For each context length and class: discounted probabilities of sequences, and what contexts leave to shorter ones."""
@@ -68,26 +89,19 @@ class SpellingModels:
     @classmethod
     def fit(cls, words: list[str], counts: np.ndarray) -> SpellingModels:
         """`counts` has a row for each word: how often toxic and ordinary documents use it."""
-        data, offsets = utf8(pa.array(words, pa.large_string()))
-        letters, places = _spelled(data, offsets[:-1], offsets[1:])
-        each = np.repeat(counts, np.diff(offsets) + 1, axis=0).astype(float)
-        sums = running_hash(letters)
+        blocks_ = [_count_sequences(words[a : a + FIT_WORDS], counts[a : a + FIT_WORDS]) for a in range(0, len(words), FIT_WORDS)]
+        tables = [_merge_sequences([block[n] for block in blocks_]) for n in range(CONTEXT + 1)]
         sequences, contexts = [], []
-        for n in range(CONTEXT + 1):
-            keys, where = np.unique(cut_hash(sums, places - n, places + 1), return_inverse=True)
-            before, context = np.unique(cut_hash(sums, places - n, places), return_inverse=True)
-            context_of = np.zeros(len(keys), np.int64)
-            context_of[where] = context
+        for n, (keys, before, _, amounts) in enumerate(tables):
+            before, context = np.unique(before, return_inverse=True)
             if n <= SHARED:  # in how many longer contexts a sequence occurs, for both classes at once
-                _, one = np.unique(cut_hash(sums, places - n - 1, places + 1), return_index=True)
-                seen = [np.bincount(where[one], minlength=len(keys)).astype(float)] * 2
-            else:
-                seen = [np.bincount(where, each[:, c], len(keys)) for c in (0, 1)]
+                shorter = np.searchsorted(keys, tables[n + 1][2])
+                amounts = np.repeat(np.bincount(shorter, minlength=len(keys))[:, None].astype(float), 2, axis=1)
             own_sequences, own_contexts = [], []
-            for amount in seen:
-                total = np.bincount(context_of, amount, len(before))
-                kinds = np.bincount(context_of, amount > 0, len(before))
-                share = np.maximum(amount - DISCOUNT, 0) / np.maximum(total[context_of], 1e-9)
+            for amount in amounts.T:
+                total = np.bincount(context, amount, len(before))
+                kinds = np.bincount(context, amount > 0, len(before))
+                share = np.maximum(amount - DISCOUNT, 0) / np.maximum(total[context], 1e-9)
                 left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1e-9), 1.0)
                 own_sequences.append((keys[share > 0], share[share > 0]))
                 own_contexts.append((before, left))
