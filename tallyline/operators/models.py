@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import utc_day
 
 #: Days of cover that the risk model tells apart.
-COVER_STEPS = [float("-inf"), 0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 2.5, 3.0, 4.0, 6.0, 10.0, float("inf")]
+COVER_STEPS = [0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 2.5, 3.0, 4.0, 6.0, 10.0]
 #: Share of the days, the last ones, that the risk model is not trained on.
 HELD_OUT_SHARE = 0.2
 
@@ -52,16 +51,20 @@ def stockout_risk(stock: DataFrame) -> DataFrame:
     days = stockout_days(stock)
     first, last = days.agg(F.min("cal_dt"), F.max("cal_dt")).first()
     split = last and last - (last - first) * HELD_OUT_SHARE
-    days = days.withColumn("held_out", F.col("cal_dt") > F.lit(split).cast("date"))
+    step = sum((F.col("cover") >= limit).cast("double") for limit in COVER_STEPS)
+    days = days.withColumn("held_out", F.col("cal_dt") > F.lit(split).cast("date")).withColumn("step", step)
     known = days.where(~F.col("held_out") & F.col("out_next_day").isNotNull()).withColumn("label", F.col("out_next_day").cast("double"))
     columns = ["store_key", "prod_key", "cal_dt", "risk", "out_next_day", "held_out"]
     if known.select("label").distinct().count() < 2:
         return days.withColumn("risk", F.lit(None).cast("double")).select(columns)
-    steps = Bucketizer(splits=COVER_STEPS, inputCol="cover", outputCol="step")
     kinds = OneHotEncoder(inputCol="step", outputCol="steps", handleInvalid="keep", dropLast=False)
     inputs = VectorAssembler(inputCols=["steps", "promotion_now", "delivery_due"], outputCol="features")
-    model = Pipeline(stages=[steps, kinds, inputs, LogisticRegression(regParam=1e-4, maxIter=50)]).fit(known)
-    return model.transform(days).withColumn("risk", vector_to_array("probability")[1]).select(columns)
+    model = Pipeline(stages=[kinds, inputs, LogisticRegression(regParam=1e-4, maxIter=50)]).fit(known).stages[-1]
+    *by_step, promotion, delivery = map(float, model.coefficients)
+    step = F.least(F.col("step").cast("int"), F.lit(len(by_step) - 1))  # the last weight is for steps not seen in training
+    score = F.lit(float(model.intercept)) + F.get(F.array(*map(F.lit, by_step)), step)
+    score += F.lit(promotion) * F.col("promotion_now") + F.lit(delivery) * F.col("delivery_due")
+    return days.withColumn("risk", 1 / (1 + F.exp(-score))).select(columns)
 
 
 def expected_speeds(reports: DataFrame, cells_per_degree: int = 200) -> DataFrame:
