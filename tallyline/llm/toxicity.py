@@ -9,6 +9,7 @@ the whole text and over its worst passage.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -238,11 +239,20 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     taken = [usable.where(F.col("label") == c).orderBy(F.xxhash64("key"), "key").limit(rows) for c in (0, 1)]
     chosen = F.broadcast(taken[0].unionByName(taken[1]))  # at most twice `rows` keys
-    found = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(chosen, "key").toPandas()
-    found = found.sort_values(["key", "text"], kind="stable")
-    toxic = found["label"].to_numpy() == 1
-    worth = np.where(toxic, sizes.get(1, 0) / max(toxic.sum(), 1), sizes.get(0, 0) / max((~toxic).sum(), 1))
-    return ToxicityModel.fit(found["text"].tolist(), toxic, worth)
+    found = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(chosen, "key")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        all_found = pd.concat(parts).sort_values(["key", "text"], kind="stable")
+        toxic = all_found["label"].to_numpy() == 1
+        worth = np.where(toxic, sizes.get(1, 0) / max(toxic.sum(), 1), sizes.get(0, 0) / max((~toxic).sum(), 1))
+        yield pd.DataFrame({"model": [pickle.dumps(ToxicityModel.fit(all_found["text"].tolist(), toxic, worth))]})
+
+    # One executor fits the models, whose memory the driver need not have; the rows are bounded by `rows`.
+    fitted = found.repartition(1).mapInPandas(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else ToxicityModel(None, None)
 
 
 def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Column:
