@@ -1,0 +1,83 @@
+"""Keyed tables that take each micro-batch as a small addition.
+
+A table is a folder of versions, one per micro-batch. Most hold only what their batch
+adds, reduced to one row per key; every `merge_every`-th holds the whole table so far.
+Readers take the newest whole version and the additions after it, so a batch never
+rewrites rows that it doesn't touch and a reader never faces the whole past. A replayed
+batch replaces its own version.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyline.sinks.tables import hadoop_path
+
+_VERSION = re.compile(r"version=(\d+)-(added|whole)")
+
+
+class KeyedTable:
+    """A table below `path` with the columns of `schema`.
+
+    `reduce` turns rows of several versions into one row per key. It has to give the same
+    result whatever the order and grouping of the rows, as a maximum or a sum does.
+    """
+
+    def __init__(self, path: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame],
+                 partition_by: tuple[str, ...] = (), merge_every: int = 50) -> None:
+        self.path, self.schema, self.reduce = path, schema, reduce
+        self.partition_by, self.merge_every = partition_by, merge_every
+        self._made: list[tuple[int, str]] = []
+
+    def _versions(self, spark: SparkSession, before: int | None) -> list[str]:
+        """Folders that make up the table as it was before batch `before`, or as it is."""
+        folder, fs = hadoop_path(spark, self.path)
+        if not fs.exists(folder):
+            return []
+        found = [_VERSION.fullmatch(entry.getPath().getName()) for entry in fs.listStatus(folder)]
+        newest_first = sorted(((int(m[1]), m[2], m[0]) for m in found if m), reverse=True)
+        taken = []
+        for batch, kind, name in newest_first:
+            version = os.path.join(self.path, name)
+            if before is not None and batch >= before or not fs.exists(hadoop_path(spark, f"{version}/_SUCCESS")[0]):
+                continue
+            taken.append(version)
+            if kind == "whole":
+                break
+        return taken
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """One row per key, from all batches or those before the given one."""
+        versions = self._versions(spark, before)
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*versions)
+        return self.reduce(rows.select(self.schema.names))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of one micro-batch."""
+        spark = rows.sparkSession
+        rows = rows.select(self.schema.names)
+        whole = (batch_id + 1) % self.merge_every == 0
+        if whole:
+            rows = self.read(spark, before=batch_id).unionByName(rows)
+        version = os.path.join(self.path, f"version={batch_id:012d}-{'whole' if whole else 'added'}")
+        # Rebalancing spreads a hot partition value over several tasks and joins small ones.
+        self.reduce(rows).hint("rebalance", *self.partition_by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(version)
+        self._made.append((batch_id, version))
+        if whole:
+            self._drop_superseded(spark, batch_id)
+
+    def _drop_superseded(self, spark: SparkSession, batch_id: int) -> None:
+        """Delete versions of this run that no reader needs: those before the whole version before this one."""
+        previous = batch_id - self.merge_every
+        for _, version in [made for made in self._made if made[0] < previous]:
+            path, fs = hadoop_path(spark, version)
+            fs.delete(path, True)
+        self._made = [made for made in self._made if made[0] >= previous]

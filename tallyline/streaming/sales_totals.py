@@ -1,64 +1,50 @@
 """Running daily sales totals maintained from a stream of sales lines.
 
-The totals per (store, product, day) live in Spark's checkpointed state store; each
-micro-batch emits the keys it changed with their full running totals (update
-mode), and the sink rewrites only the sales months those keys fall on. No
-watermark is set, because lines for old dates may arrive at any time and must
-still count; the state therefore holds one entry per store, product and day.
+Each micro-batch adds its own sums per store, product and day to a month-partitioned
+table, and readers add up what the batches brought. Lines for old dates may arrive at any
+time and still count, and no state is held in memory between batches.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tallyline.functions.columns import zero_if_null
-from tallyline.operators.retail import sales_lines
-from tallyline.sinks.tables import path_exists, stage_and_publish
+from tallyline.operators.retail import daily_sales
+from tallyline.sinks.keyed import KeyedTable
+from tallyline.sources.schemas import MONEY
 
 KEY = ["store_key", "prod_key", "sales_date"]
+SUMS = ["lines", "qty", "amount", "cost"]
+TABLE_SCHEMA = StructType(
+    [StructField("store_key", LongType()), StructField("prod_key", LongType()), StructField("sales_date", DateType()),
+     StructField("lines", LongType()), *[StructField(name, MONEY) for name in SUMS[1:]], StructField("sales_month", DateType())]
+)
 
 
-def running_totals(lines: DataFrame) -> DataFrame:
-    return (
-        sales_lines(lines)
-        .groupBy("store_key", "prod_key", F.col("trans_dt").alias("sales_date"))
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(zero_if_null("sales_qty")).alias("qty"),
-            F.sum(zero_if_null("sales_amt")).alias("amount"),
-            F.sum(zero_if_null("sales_cost")).alias("cost"),
-        )
-    )
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY, "sales_month").agg(*[F.sum(name).alias(name) for name in SUMS])
+
+
+def totals_table(path: str, merge_every: int = 50) -> KeyedTable:
+    """The table of totals at `path`, merged whole every `merge_every` batches."""
+    return KeyedTable(path, TABLE_SCHEMA, _added_up, ("sales_month",), merge_every)
 
 
-def publish_totals(updated: DataFrame, batch_id: int, table: str, work: str) -> None:
-    """Replace the changed keys' rows in the month-partitioned totals table."""
-    spark = updated.sparkSession
-    updated = updated.withColumn("sales_month", F.trunc("sales_date", "month")).persist()
-    try:
-        if path_exists(spark, table):
-            stored = spark.read.schema(updated.schema).parquet(table)
-            months = updated.select("sales_month").distinct()
-            kept = stored.join(months, "sales_month", "left_semi").join(updated.select(*KEY), KEY, "left_anti")
-            content = kept.unionByName(updated)
-        else:
-            content = updated
-        stage_and_publish(content, os.path.join(work, "staging", f"batch={batch_id}"), table, ["sales_month"])
-    finally:
-        updated.unpersist()
+def add_lines(lines: DataFrame, batch_id: int, table: KeyedTable) -> None:
+    """Add one micro-batch of sales lines to the totals."""
+    table.upsert(daily_sales(lines).withColumn("sales_month", F.trunc("sales_date", "month")), batch_id)
 
 
-def start_totals(lines: DataFrame, table: str, checkpoint: str, work: str, available_now: bool = False,
+def start_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                  name: str = "sales_daily_totals") -> StreamingQuery:
+    totals = totals_table(table)
     writer = (
-        running_totals(lines).writeStream.queryName(name)
-        .outputMode("update")
+        lines.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: publish_totals(df, bid, table, work))
+        .foreachBatch(lambda df, bid: add_lines(df, bid, totals))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -66,4 +52,4 @@ def start_totals(lines: DataFrame, table: str, checkpoint: str, work: str, avail
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("store_key", "prod_key", "sales_date", "lines", "qty", "amount", "cost")
+    return totals_table(table).read(spark).select(*KEY, *SUMS)

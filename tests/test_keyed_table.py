@@ -1,0 +1,63 @@
+"""A keyed table gives the same rows however often it is merged, and batches leave other rows' files alone."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tallyline.sinks.keyed import KeyedTable
+from tallyline.streaming import vehicle_board
+
+BATCHES = [[(1, 5), (2, 1)], [(1, 2)], [], [(3, 4), (2, 2)], [(1, 1)], [(2, 7)], [(9, 9)]]
+
+
+def _table(spark, path, merge_every):
+    schema = spark.createDataFrame([], "k int, n long").schema
+    return KeyedTable(str(path), schema, lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), ("k",), merge_every)
+
+
+def _rows(table, spark):
+    return sorted(tuple(r) for r in table.read(spark).select("k", "n").collect())
+
+
+def test_sums_count_each_batch_once(spark, tmp_path):
+    for merge_every in (1, 2, 50):
+        table = _table(spark, tmp_path / str(merge_every), merge_every)
+        assert _rows(table, spark) == []
+        for batch, rows in enumerate(BATCHES):
+            for _ in range(2):  # each batch is replayed
+                table.upsert(spark.createDataFrame(rows, table.schema), batch)
+        assert _rows(table, spark) == [(1, 8), (2, 10), (3, 4), (9, 9)]
+        # a new process goes on from what is stored
+        assert _rows(_table(spark, tmp_path / str(merge_every), merge_every), spark) == [(1, 8), (2, 10), (3, 4), (9, 9)]
+    assert len(os.listdir(tmp_path / "2")) <= 6
+
+
+def test_a_small_batch_leaves_stored_files_alone(spark, tmp_path):
+    table = _table(spark, tmp_path, 50)
+    table.upsert(spark.createDataFrame([(1, i) for i in range(100)], table.schema), 0)
+    files = lambda: {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
+                     for folder, _, names in os.walk(tmp_path) for f in names}
+    before = files()
+    table.upsert(spark.createDataFrame([(1, 1)], table.schema), 1)
+    after = files()
+    assert before.items() <= after.items()
+
+
+def test_board_keeps_the_latest_report_by_the_vehicles_own_clock(spark, tmp_path):
+    # made-up responses: vehicle 7 reports from 10:00:00 (first poll) and, in a later poll, from 09:59:00
+    def poll(poll_id, polled_at, *vehicles):
+        body = ",".join('{"id":%d,"routeId":%d,"secsSinceReport":%d,"kph":%d,"lat":1.5,"lon":2.5}' % v for v in vehicles)
+        return (poll_id, 3, polled_at, 200, f"[{body}]")
+
+    schema = "poll_id long, route_id int, polled_at string, status int, body string"
+    batches = [[poll(1, "2024-05-01 10:00:10", (7, 3, 10, 40), (8, 3, 0, 5))],
+               [poll(2, "2024-05-01 10:02:00", (7, 4, 180, 99)), poll(1, "2024-05-01 10:00:10", (7, 3, 10, 40), (8, 3, 0, 5))],
+               [poll(3, "2024-05-01 10:04:00", (8, 5, 20, 6))]]
+    for order in ((0, 1, 2), (2, 1, 0)):
+        path = str(tmp_path / str(order[0]))
+        board = vehicle_board.board_table(path, merge_every=2)
+        for batch, which in enumerate(order):
+            responses = spark.createDataFrame(batches[which], schema).withColumn("polled_at", F.col("polled_at").cast("timestamp"))
+            board.upsert(vehicle_board.reports(responses), batch)
+        got = vehicle_board.read_board(spark, path).withColumn("reported_at", F.date_format("reported_at", "HH:mm:ss")).collect()
+        assert sorted((r.id, r.routeId, r.reported_at, r.kph) for r in got) == [(7, 3, "10:00:00", 40), (8, 5, "10:03:40", 6)]

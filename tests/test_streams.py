@@ -55,14 +55,15 @@ def test_upsert_stream_equals_batch_across_restart(spark, sf001, feed, tmp_path)
 
 def test_upsert_replayed_batch_leaves_table_unchanged(spark, odd, tmp_path):
     log = spark.read.parquet(os.path.join(odd, "bus_changes.parquet"))
-    table, work = str(tmp_path / "table"), str(tmp_path / "work")
+    path, work = str(tmp_path / "table"), str(tmp_path / "work")
+    table = cdc_upsert.positions_table(path)
     cdc_upsert.upsert_batch(log, 0, table, work)
-    before = cdc_upsert.read_positions_table(spark, table).collect()
+    before = cdc_upsert.read_positions_table(spark, path).collect()
     cdc_upsert.upsert_batch(log, 0, table, work)
     cdc_upsert.upsert_batch(log.limit(0), 1, table, work)
-    after = cdc_upsert.read_positions_table(spark, table).collect()
+    after = cdc_upsert.read_positions_table(spark, path).collect()
     assert sorted(before) == sorted(after)
-    _same(cdc_upsert.read_positions_table(spark, table), changes.cdc_latest_per_key(spark, odd))
+    _same(cdc_upsert.read_positions_table(spark, path), changes.cdc_latest_per_key(spark, odd))
 
 
 def test_older_version_in_later_batch_never_wins(spark, tmp_path):
@@ -73,10 +74,11 @@ def test_older_version_in_later_batch_never_wins(spark, tmp_path):
         return ("t", 0, offset, None, None, value)
 
     schema = "topic string, partition_id int, offset_id bigint, published_at timestamp, msg_key string, msg_value string"
-    table, work = str(tmp_path / "table"), str(tmp_path / "work")
+    path, work = str(tmp_path / "table"), str(tmp_path / "work")
+    table = cdc_upsert.positions_table(path)
     cdc_upsert.upsert_batch(spark.createDataFrame([msg(1, 2000, 10)], schema), 0, table, work)
     cdc_upsert.upsert_batch(spark.createDataFrame([msg(2, 1000, 20), msg(3, "null", 30)], schema), 1, table, work)
-    rows = cdc_upsert.read_positions_table(spark, table).collect()
+    rows = cdc_upsert.read_positions_table(spark, path).collect()
     assert [(r.record_id, r.kph, r.event_time) for r in rows] == [(7, 10, 2000)]
 
 
@@ -94,8 +96,8 @@ def test_poll_ingest_counts_a_repeated_poll_once(spark, sf001, feed, tmp_path):
 
 def test_sales_totals_stream_equals_batch(spark, sf001, feed, tmp_path):
     _split(sf001, "store_sales", feed, 3, "trans_id")
-    table, ckpt, work = (str(tmp_path / n) for n in ("totals", "ckpt", "work"))
-    q = sales_totals.start_totals(stream_table(spark, feed, "store_sales", 1), table, ckpt, work, available_now=True)
+    table, ckpt = (str(tmp_path / n) for n in ("totals", "ckpt"))
+    q = sales_totals.start_totals(stream_table(spark, feed, "store_sales", 1), table, ckpt, available_now=True)
     q.awaitTermination()
     _same(sales_totals.read_totals(spark, table), retail_report.sales_daily_totals(spark, sf001))
 
