@@ -22,7 +22,7 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -112,46 +112,60 @@ def latest_per_key(versions: DataFrame) -> DataFrame:
     )
 
 
-def untouched_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows whose key the batch does not touch."""
-    return stored.join(batch.select(*KEY).distinct(), KEY, "left_anti")
-
-
 def merge_rows(stored: DataFrame, batch_versions: DataFrame) -> DataFrame:
     """Merge a batch of versions into a stored keyed table.
 
-    Untouched stored rows pass through; for touched keys the stored row competes
-    with the batch's versions and the highest-ranked one wins, so an older or
-    null event_time arriving late never replaces a newer stored row.
+    Stored rows compete with the batch's versions of their key and the highest-ranked
+    one wins, so an older or null event_time arriving late never replaces a newer row. A
+    stored row that the batch does not touch has no rival and stays as it is.
     """
-    touched = batch_versions.select(*KEY).distinct()
-    contenders = stored.join(touched, KEY, "left_semi").unionByName(batch_versions.select(*stored.columns))
-    return untouched_rows(stored, touched).unionByName(latest_per_key(contenders))
+    return latest_per_key(stored.unionByName(batch_versions.select(*stored.columns)))
 
 
 def apply_deletes(parsed: DataFrame) -> DataFrame:
     """Latest versions with source deletes applied.
 
     A delete (op d with a before image) removes its key when it was delivered after
-    every upsert of that key, compared by (partition_id, offset_id).
+    every upsert of that key, compared by (partition_id, offset_id). One aggregate per
+    key finds the winning version, the last upsert and the last delete.
     """
-    versions = keyed_versions(parsed)
-    latest = latest_per_key(versions)
-    last_upsert = versions.groupBy(*KEY).agg(F.max(F.struct("partition_id", "offset_id")).alias("up"))
-    deletes = (
-        parsed.where((F.col("outcome") == "delete") & F.col("env.payload.before").isNotNull())
-        .select(
-            F.col("env.payload.before.routeId").alias("routeId"),
-            F.col("env.payload.before.record_id").alias("record_id"),
-            F.struct("partition_id", "offset_id").alias("pos"),
-        )
-        .groupBy(*KEY)
-        .agg(F.max("pos").alias("del"))
+    deleted = F.col("outcome") == "delete"
+    image = F.when(deleted, F.col("env.payload.before")).otherwise(F.col("env.payload.after"))
+    versions = parsed.where(deleted | (F.col("outcome") == "ok")).select(
+        image.alias("image"), deleted.alias("deleted"), "partition_id", "offset_id").select("image.*", "deleted", "partition_id", "offset_id")
+    cols = [c for c in POSITION_COLUMNS if c not in KEY] + ["partition_id", "offset_id"]
+    place = F.struct("partition_id", "offset_id")
+    best = versions.where(F.col("routeId").isNotNull() & F.col("record_id").isNotNull()).groupBy(*KEY).agg(
+        F.max_by(F.struct(*cols), F.when(~F.col("deleted"), version_rank())).alias("v"),
+        F.max(F.when(~F.col("deleted"), place)).alias("last_upsert"),
+        F.max(F.when(F.col("deleted"), place)).alias("last_delete"),
     )
-    verdict = last_upsert.join(deletes, KEY, "left").where(
-        F.col("del").isNull() | (F.col("del") < F.col("up"))
-    ).select(*KEY)
-    return latest.join(verdict, KEY, "left_semi")
+    kept = best.where(F.col("last_upsert").isNotNull() & (F.col("last_delete").isNull() | (F.col("last_delete") < F.col("last_upsert"))))
+    return kept.select(*KEY, "v.*").select(*POSITION_COLUMNS, "partition_id", "offset_id")
+
+
+def lost_changes(parsed: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Updates and deletes whose old row image is not what the log last delivered for the record.
+
+    Each one shows that changes before it are missing. A message repeated in its
+    partition counts once. One row per break: record_id, partition_id, offset_id, op and
+    prev_offset_id, the offset of the record's message before it (null if there is none).
+    """
+    before, after = F.col("env.payload.before"), F.col("env.payload.after")
+    deleted = F.col("outcome") == "delete"
+    messages = parsed.where(is_upsert(parsed) | (deleted & before.isNotNull())).select(
+        F.when(deleted, before).otherwise(after).getField("record_id").alias("record_id"), "partition_id", "offset_id",
+        F.col("env.payload.op").alias("op"), before.alias("before"), F.when(~deleted, after).alias("after"),
+        F.sha2(F.col(value_col).cast("binary"), 256).alias("digest"),
+    ).where(F.col("record_id").isNotNull())
+    once = messages.groupBy("record_id", "partition_id", "digest").agg(
+        F.min("offset_id").alias("offset_id"), F.first(F.struct("op", "before", "after")).alias("m"))
+    order = Window.partitionBy("record_id").orderBy("partition_id", "offset_id")
+    # A delete leaves no image, so whatever follows it differs from it.
+    previous = F.lag(F.struct("offset_id", F.col("m.after").alias("after"))).over(order)
+    return once.withColumn("previous", previous).where(
+        F.col("m.op").isin("u", "d") & F.col("m.before").isNotNull() & ~F.col("m.before").eqNullSafe(F.col("previous.after"))
+    ).select("record_id", "partition_id", "offset_id", F.col("m.op").alias("op"), F.col("previous.offset_id").alias("prev_offset_id"))
 
 
 def outcome_counts(parsed: DataFrame) -> DataFrame:

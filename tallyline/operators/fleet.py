@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import (
+    EARTH_RADIUS_KM,
     epoch_ms_to_timestamp,
     haversine_km,
     utc_day,
@@ -281,3 +282,34 @@ def headway_by_route(pos: DataFrame, cells_per_degree: int = 200, accuracy: int
         "routeId", "directionId", "passages", "headways",
         F.col("q")[0].alias("median_headway_s"), F.col("q")[1].alias("p90_headway_s"), "mean_headway_s",
     )
+
+
+def bunched_vehicles(reports: DataFrame, within_km: float = 0.2, cell_km: float = 1.0) -> DataFrame:
+    """Pairs of vehicles of a route and direction that are less than `within_km` apart, minute by minute.
+
+    A vehicle's place in a UTC minute is that of its last report there. Places are filed
+    in cubes of space with `cell_km` sides, one of each pair also in the cubes that its
+    reach touches, so only vehicles near each other meet, at any latitude.
+    """
+    known = reports.where(
+        F.col("id").isNotNull() & F.col("routeId").isNotNull() & F.col("directionId").isNotNull()
+        & F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("event_time") > 0))
+    group = ["routeId", "directionId", "minute_start"]
+    places = (
+        known.withColumn("minute_start", utc_window_start("event_time", 60)).groupBy(*group, "id")
+        .agg(F.max(F.struct("event_time", "record_id", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))).alias("p"))
+        .select(*group, "id", "p.lat", "p.lon")
+    )
+    lat, lon = F.radians("lat"), F.radians("lon")
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    cell = lambda axis, shift: F.floor((axis * EARTH_RADIUS_KM + shift) / cell_km)
+    reach = within_km * 1.001  # room for rounding
+    a = places.select(*group, F.col("id").alias("id_a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
+                      *[cell(axis, 0).alias(f"cell_{i}") for i, axis in enumerate(axes)])
+    b = places.select(*group, F.col("id").alias("id_b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"),
+                      *[F.sequence(cell(axis, -reach), cell(axis, reach)).alias(f"cell_{i}") for i, axis in enumerate(axes)])
+    for i in range(len(axes)):
+        b = b.withColumn(f"cell_{i}", F.explode(f"cell_{i}"))
+    pairs = a.join(b, [*group, "cell_0", "cell_1", "cell_2"]).where(F.col("id_a") < F.col("id_b"))
+    distance = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
+    return pairs.select(*group, "id_a", "id_b", distance.alias("distance_km")).where(F.col("distance_km") < within_km)

@@ -1,15 +1,22 @@
-"""Learned expectations: the risk that an item runs out tomorrow, and usual speeds along routes."""
+"""Learned expectations: next week's demand, the risk that an item runs out tomorrow, and usual speeds along routes."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import utc_day
 
+#: Full weeks, the last ones, that the demand model is not trained on.
+HELD_OUT_WEEKS = 8
+DEMAND_INPUTS = ["last_4", "last_13", "all_weeks", "promoted", "out_lately", "has_stock"]
+
 #: Days of cover that the risk model tells apart.
 COVER_STEPS = [0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 2.5, 3.0, 4.0, 6.0, 10.0]
 #: Share of the days, the last ones, that the risk model is not trained on.
@@ -22,6 +29,59 @@ SLOW_SHARE = 0.6
 LEAST_REPORTS = 3
 
 
+def demand_weeks(sales: DataFrame, stock: DataFrame, last: dt.date, ahead: int) -> DataFrame:
+    """One row per store, product and week from its first sale to the week of `last`, with what the demand model reads.
+
+    Weeks without sales count as 0. `target` is the quantity sold `ahead` weeks later, null after the end.
+    """
+    item = ["store_key", "prod_key"]
+    week = lambda day: F.trunc(day, "week")
+    known = lambda df, day: df.where(F.col("store_key").isNotNull() & F.col("prod_key").isNotNull() & F.col(day).isNotNull())
+    sold = known(sales, "trans_dt").groupBy(*item, week("trans_dt").alias("week")).agg(F.sum("sales_qty").cast("double").alias("qty"))
+    shelf = known(stock, "cal_dt").groupBy(*item, week("cal_dt").alias("week")).agg(
+        F.avg(F.col("promotion_flg").cast("double")).alias("promoted"), F.avg((F.col("out_of_stock_flg") == 1).cast("double")).alias("out"),
+        (F.max_by("inventory_on_hand_qty", "cal_dt") > 0).cast("double").alias("has_stock"))
+    first = F.least(F.min("week"), F.lit(last))
+    weeks = sold.groupBy(*item).agg(first.alias("first")).select(*item, F.explode(F.sequence("first", F.lit(last), F.expr("interval 7 days"))).alias("week"))
+    rows = weeks.join(sold, [*item, "week"], "left").join(shelf, [*item, "week"], "left").fillna(0.0, ["qty", "promoted", "out", "has_stock"])
+    so_far = Window.partitionBy(*item).orderBy("week")
+    mean = lambda column, n: F.avg(column).over(so_far.rowsBetween(1 - n, 0))
+    return rows.select(*item, "week", "promoted", "has_stock", mean("qty", 4).alias("last_4"), mean("qty", 13).alias("last_13"),
+                       F.avg("qty").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("all_weeks"),
+                       mean("out", 4).alias("out_lately"), F.lead("qty", ahead).over(so_far).alias("target"))
+
+
+def demand_forecast(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Quantity that each product will sell at each store in the week after the last sale.
+
+    A linear regression on recent and long-run sales, promotions and stock, for every pair
+    with sales. A last week that has not ended is left out. Returns store_key, prod_key,
+    week_start, forecast_qty, and the root mean square errors of the model and of a plain
+    four-week mean (held_out_error, four_week_error) over the last full weeks, which the
+    model has not seen; they are null for pairs without sales before those.
+    """
+    schema = "store_key long, prod_key long, week_start date, forecast_qty double, held_out_error double, four_week_error double"
+    end = sales.where(F.col("store_key").isNotNull() & F.col("prod_key").isNotNull()).agg(F.max("trans_dt")).first()[0]
+    if end is None:
+        return sales.sparkSession.createDataFrame([], schema)
+    monday = lambda day: day - dt.timedelta(days=day.weekday())
+    coming, last = monday(end) + dt.timedelta(weeks=1), monday(end + dt.timedelta(days=1)) - dt.timedelta(weeks=1)
+    ahead = (coming - last).days // 7
+    weeks = demand_weeks(sales, stock, last, ahead)
+    seen_until = last - dt.timedelta(weeks=ahead + HELD_OUT_WEEKS)
+    known = weeks.where(F.col("week") <= F.lit(seen_until))
+    forecast = F.col("last_4")
+    if not known.isEmpty():
+        inputs = VectorAssembler(inputCols=DEMAND_INPUTS, outputCol="features")
+        model = LinearRegression(labelCol="target", regParam=1e-3, solver="normal").fit(inputs.transform(known))
+        forecast = F.lit(float(model.intercept)) + sum(F.lit(float(w)) * F.col(c) for w, c in zip(model.coefficients, DEMAND_INPUTS))
+    held_out = (F.col("week") > F.lit(seen_until)) & F.col("target").isNotNull()
+    error = lambda value: F.sqrt(F.avg(F.when(held_out, (value - F.col("target")) ** 2)))
+    return weeks.withColumn("forecast", F.greatest(F.lit(0.0), forecast)).groupBy("store_key", "prod_key").agg(
+        F.lit(coming).alias("week_start"), F.max_by("forecast", "week").alias("forecast_qty"),
+        error(F.col("forecast")).alias("held_out_error"), error(F.col("last_4")).alias("four_week_error"))
+
+
 def stockout_days(stock: DataFrame) -> DataFrame:
     """One row per store, product and day with what the risk model reads, and whether the item was out the next day.
 

@@ -14,7 +14,7 @@ All reductions are hash aggregates, so Spark combines map-side before the shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.columns import zero_if_null
@@ -151,8 +151,51 @@ def week_end_stock(stock: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def not_null_keys(*cols: str) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+def stock_movements(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each day's change of stock next to what was sold and wasted; the rest is `unexplained`.
+
+    A positive rest means goods received, a negative one a loss. Days without stock on
+    the day before have no row. Every stock day counts as its own closing and as the next
+    day's opening, so one aggregate brings openings, closings and sales together.
+    """
+    amount = "decimal(38,2)"
+    known = lambda df, day: df.where(F.col("store_key").isNotNull() & F.col("prod_key").isNotNull() & F.col(day).isNotNull())
+    today = F.col("later") == 0
+    levels = known(stock, "cal_dt").withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "store_key", "prod_key", F.date_add("cal_dt", F.col("later")).alias("cal_dt"),
+        today.alias("has_closing"), (~today).alias("has_opening"),
+        F.when(~today, F.col("inventory_on_hand_qty")).alias("opening"), F.when(today, F.col("inventory_on_hand_qty")).alias("closing"),
+        F.when(today, F.col("waste_qty")).alias("wasted"), F.lit(None).cast(amount).alias("sold"))
+    sold = known(sales, "trans_dt").select(
+        "store_key", "prod_key", F.col("trans_dt").alias("cal_dt"), F.lit(False).alias("has_closing"), F.lit(False).alias("has_opening"),
+        *[F.lit(None).cast(amount).alias(name) for name in ("opening", "closing", "wasted")], F.col("sales_qty").alias("sold"))
+    days = levels.unionByName(sold).groupBy(*STOCK_KEY).agg(
+        F.bool_or("has_closing").alias("has_closing"), F.bool_or("has_opening").alias("has_opening"), F.max("opening").alias("opening"),
+        zero_if_null(F.sum("sold")).cast(amount).alias("sold"), zero_if_null(F.max("wasted")).alias("wasted"), F.max("closing").alias("closing"))
+    rest = F.col("closing") - F.col("opening") + F.col("sold") + F.col("wasted")
+    return days.where("has_closing and has_opening").select(*STOCK_KEY, "opening", "sold", "wasted", "closing", rest.cast(amount).alias("unexplained"))
+
+
+def checked_sales(sales: DataFrame, stores: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct sales lines with their week, month, region and category, or the reason to reject them.
+
+    `reject_reason` names the first of date, store and product that its table does not
+    know, and is null for accepted lines. Rejected lines carry no attributes.
+    """
+    found = lambda df, key, *cols: df.select(F.col(key).alias(f"known_{key}"), *cols)
+    days = found(calendar_days(calendar), "cal_dt", "yr_wk_num", "yr_mnth_num")
+    shops = found(dimension_rows(stores, "store_key"), "store_key", "region")
+    items = found(dimension_rows(products, "prod_key"), "prod_key", "category_key", "category_name")
+    lines = (
+        sales.distinct()
+        .join(F.broadcast(days), F.col("trans_dt") == F.col("known_cal_dt"), "left")
+        .join(shops, F.col("store_key") == F.col("known_store_key"), "left")
+        .join(items, F.col("prod_key") == F.col("known_prod_key"), "left")
+    )
+    reason = (
+        F.when(F.col("known_cal_dt").isNull(), "date").when(F.col("known_store_key").isNull(), "store")
+        .when(F.col("known_prod_key").isNull(), "product")
+    )
+    attributes = ["yr_wk_num", "yr_mnth_num", "region", "category_key", "category_name"]
+    return lines.withColumn("reject_reason", reason).select(
+        *sales.columns, *[F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in attributes], "reject_reason")

@@ -306,36 +306,3 @@ def sales_amount_quantiles(sales: DataFrame, products: DataFrame, calendar: Data
             F.col("q")[1].cast(_DEC).alias("amount_p95"),
         )
     )
-
-
-
-def demand_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 4) -> DataFrame:
-    """Next week's quantity per store and product: the mean of the last `weeks` calendar weeks.
-
-    Weeks without sales count as 0. The same rule is scored on the last week with
-    sales, held out and forecast from the `weeks` weeks before it, so every row
-    carries its own backtest (last_week_actual, last_week_forecast, abs_error).
-    The last week is one aggregate value; everything else is a single hash
-    aggregate over the recent weeks, keyed by store and product.
-    One row per (store, product) with sales in the last `weeks` + 1 weeks.
-    """
-    idx = week_index(calendar)
-    weekly = weekly_store_product(sales, calendar).join(F.broadcast(idx), "yr_wk_num")
-    last = weekly.agg(F.max("wk_idx")).first()[0]
-    if last is None:
-        last = 0
-    upcoming = idx.where(F.col("wk_idx") == last + 1).select("yr_wk_num").first()
-    recent = weekly.where(F.col("wk_idx") >= last - weeks)
-    qty = F.col("qty").cast("double")
-    wk = F.col("wk_idx")
-    per = recent.groupBy("store_key", "prod_key").agg(
-        (F.coalesce(F.sum(F.when(wk > last - weeks, qty)), F.lit(0.0)) / weeks).alias("forecast_qty"),
-        F.coalesce(F.sum(F.when(wk == last, qty)), F.lit(0.0)).alias("last_week_actual"),
-        (F.coalesce(F.sum(F.when(wk < last, qty)), F.lit(0.0)) / weeks).alias("last_week_forecast"),
-    )
-    return per.select(
-        "store_key", "prod_key",
-        F.lit(upcoming[0] if upcoming else None).cast("int").alias("forecast_yr_wk_num"),
-        "forecast_qty", "last_week_actual", "last_week_forecast",
-        F.abs(F.col("last_week_actual") - F.col("last_week_forecast")).alias("abs_error"),
-    )

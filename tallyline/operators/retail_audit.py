@@ -7,7 +7,9 @@ rule counts of a table are computed in one aggregate and unpivoted afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.retail import calendar_days, dimension_rows
@@ -140,3 +142,21 @@ def load_validation(tables: dict[str, DataFrame]) -> DataFrame:
         ).where(F.col("violations") > 0)
         out = stacked if out is None else out.unionByName(stacked)
     return out
+
+
+def column_profiles(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Rows, nulls and different values of every column of the tables or views with these SQL names.
+
+    Values are counted before they are compared, so a frequent value is one row by the
+    time it is shuffled. Columns of empty tables are listed with zeros.
+    """
+    counts = []
+    for name in names:
+        table = spark.table(name)
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns]))
+        counts.append(table.select(cells.alias("cell")).select(F.lit(name).alias("table_name"), "cell.*").groupBy(
+            "table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        counts.append(spark.createDataFrame([(name, c, None, 0) for c in table.columns], "table_name string, column_name string, value string, n long"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_values"))

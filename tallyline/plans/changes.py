@@ -50,6 +50,10 @@ def cdc_capture_latency(spark: SparkSession, root: str) -> DataFrame:
     return cdc.capture_latency(parsed_changes(spark, root))
 
 
+def cdc_lost_changes(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.lost_changes(parsed_changes(spark, root))
+
+
 def cdc_merge_batch(spark: SparkSession, stored_changes: DataFrame, batch_changes: DataFrame) -> DataFrame:
     """Merge the ok messages of `batch_changes` into the table built from `stored_changes`."""
     stored = cdc.latest_per_key(cdc.keyed_versions(cdc.parse_changes(stored_changes)))
@@ -119,5 +123,9 @@ def headway_by_route(spark: SparkSession, root: str) -> DataFrame:
     return fleet.headway_by_route(_positions(spark, root))
 
 
+def bus_bunching(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.bunched_vehicles(read_table(spark, root, "vehicle_reports"))
+
+
 def travel_speed_model(spark: SparkSession, root: str) -> DataFrame:
     return models.expected_speeds(read_table(spark, root, "vehicle_reports"))

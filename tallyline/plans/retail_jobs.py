@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators import retail_analytics as ra
 from tallyline.operators import retail_audit as audit
-from tallyline.operators import models
+from tallyline.operators import models, retail
 from tallyline.plans.inputs import Tables
-from tallyline.sources.tables import read_table
+from tallyline.session import work_dir
+from tallyline.sources.schemas import SNAPSHOT_TABLES
+from tallyline.sources.tables import name_tables, read_table
 
 
 def weekly_sales_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +129,29 @@ def retail_load_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return ra.demand_forecast(t.store_sales, t.retail_calendar)
+    return models.demand_forecast(t.store_sales, t.stock_levels)
+
+
+def stock_movement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return retail.stock_movements(t.stock_levels, t.store_sales)
+
+
+def retail_sql_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Name the retail tables calendar, inventory, product, sales and store in SQL, and profile their columns."""
+    names = {sql_name: table for sql_name, (_, table) in SNAPSHOT_TABLES.items()}
+    name_tables(spark, root, names)
+    return audit.column_profiles(spark, list(names))
+
+
+def sales_fact_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write checked sales below `out`: accepted lines to accepted=true, rejected ones to accepted=false. Returns both."""
+    t = Tables(spark, root)
+    lines = retail.checked_sales(t.store_sales, t.stores, t.products, t.retail_calendar)
+    out = out or work_dir(spark, "sales_fact")
+    lines.withColumn("accepted", F.col("reject_reason").isNull()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("accepted").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).select(lines.columns)
 
 
 def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:

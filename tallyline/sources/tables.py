@@ -16,6 +16,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def name_tables(spark: SparkSession, root: str, names: dict[str, str]) -> None:
+    """Make tables available to SQL in this session; `names` maps SQL names to table names."""
+    for sql_name, table in names.items():
+        read_table(spark, root, table).createOrReplaceTempView(sql_name)
+
+
 def stream_table(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

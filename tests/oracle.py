@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "products", "stores", "retail_calendar", "store_sales", "stock_levels",
-    "landed_files", "bus_changes", "route_polls",
+    "landed_files", "bus_changes", "route_polls", "vehicle_reports",
 ]
 
 

@@ -1,34 +1,31 @@
-"""The weekly demand forecast against a brute-force computation on small made-up weeks."""
+"""The demand forecast beats a four-week mean on weeks it has not seen, and leaves out a week that has not ended."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyline.operators.retail_analytics import demand_forecast
-from tallyline.sources.schemas import CALENDAR, SALES
+from tallyline.operators.models import demand_forecast
+from tallyline.sources.schemas import INVENTORY, SALES
 
 
-def test_forecast_is_trailing_mean_with_held_out_backtest(spark):
-    # five made-up ISO weeks of 2024 (weeks 10-14 plus an empty week 15 in the calendar)
-    mondays = [dt.date(2024, 3, 4) + dt.timedelta(weeks=i) for i in range(6)]
-    cal = spark.createDataFrame(
-        [(d, "REG", "1", "Mon", 2024, d.isocalendar()[1], 202400 + d.isocalendar()[1], d.month, 202400 + d.month, 1, 20241)
-         for d in mondays],
-        CALENDAR,
-    )
-    qty = {0: 4, 1: 0, 2: 8, 3: 2, 4: 6}  # week offset -> quantity of product 7 at store 1 (week 1 has no sale)
-    rows = [(i, 7, 1, mondays[w], 0, Decimal(q), None, Decimal(q), None, None, None, None)
-            for i, (w, q) in enumerate(qty.items()) if q]
-    rows.append((99, 8, 1, mondays[0], 0, Decimal(5), None, Decimal(5), None, None, None, None))  # too old to forecast
-    sales = spark.createDataFrame(rows, SALES)
-    got = {(r.store_key, r.prod_key): r for r in demand_forecast(sales, cal).collect()}
-    assert set(got) == {(1, 7)} or set(got) == {(1, 7), (1, 8)}
-    r = got[(1, 7)]
-    assert r.forecast_yr_wk_num == 202415
-    assert r.forecast_qty == pytest.approx((0 + 8 + 2 + 6) / 4)
-    assert r.last_week_actual == pytest.approx(6)
-    assert r.last_week_forecast == pytest.approx((4 + 0 + 8 + 2) / 4)
-    assert r.abs_error == pytest.approx(abs(6 - 3.5))
-    if (1, 8) in got:
-        assert got[(1, 8)].forecast_qty == 0 and got[(1, 8)].last_week_forecast == pytest.approx(5 / 4)
+def test_forecast_beats_the_four_week_mean(spark, data_root):
+    sales, stock = (spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet")) for name in ("store_sales", "stock_levels"))
+    found = demand_forecast(sales, stock).cache()
+    own, plain = found.agg(F.sum(F.col("held_out_error") ** 2), F.sum(F.col("four_week_error") ** 2)).first()
+    assert own < plain
+    pairs = sales.where("store_key is not null and prod_key is not null and trans_dt is not null").select("store_key", "prod_key").distinct()
+    assert found.count() == pairs.count()
+    assert found.where("forecast_qty is null or forecast_qty < 0").count() == 0
+
+
+def test_a_week_that_has_not_ended_does_not_count(spark):
+    # made-up sales: five a week on Mondays for three weeks, then one sale on the Tuesday of a fourth
+    days = [(dt.date(2024, 3, 4) + dt.timedelta(weeks=i), 5) for i in range(3)] + [(dt.date(2024, 3, 26), 1)]
+    rows = [(i, 7, 1, day, 0, Decimal(qty), *[None] * 6) for i, (day, qty) in enumerate(days)]
+    stock = spark.createDataFrame([], INVENTORY)
+    (row,) = demand_forecast(spark.createDataFrame(rows, SALES), stock).collect()
+    assert (row.week_start, row.forecast_qty) == (dt.date(2024, 4, 1), pytest.approx(5))
+    assert demand_forecast(spark.createDataFrame([], SALES), stock).count() == 0
