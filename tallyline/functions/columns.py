@@ -84,9 +84,3 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.sin(dlat / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dlon / 2) ** 2
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
-
-
-def normalised_name(c: Column | str) -> Column:
-    """Field name folded for loose matching: case and underscores ignored."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, "_", ""))

@@ -204,12 +204,12 @@ def _cell(c: str, cells_per_degree: int) -> Column:
     return F.floor(F.col(c).cast("decimal(20,10)") * cells_per_degree).cast("long")
 
 
-def stop_location_clusters(pos: DataFrame, cells_per_degree: int = 1000, min_reports: int = 3,
+def stop_location_clusters(pos: DataFrame, cells_per_degree: int = 500, min_reports: int = 3,
                            min_vehicles: int = 2) -> DataFrame:
     """Where buses habitually stand still: dense grid cells of stationary reports, merged when adjacent.
 
     Stationary reports (kph = 0) are binned on a 1/cells_per_degree-degree grid
-    (about 110 m at 1/1000). A cell is dense when it holds at least `min_reports`
+    (about 220 m at 1/500). A cell is dense when it holds at least `min_reports`
     reports from `min_vehicles` vehicles. Dense cells that touch (including
     diagonally) form one cluster via connected components; each cell links only to
     its four forward neighbours, so the edge list grows linearly with dense cells.

@@ -5,7 +5,8 @@
 * load_tables: typed, positional load of header CSVs into table folders, replacing
   a table only when none of its rows breaks a type, length or not-null rule;
 * daily_report_run: check that a date's five snapshots landed, read them typed,
-  compute the weekly report and write that run date's partition.
+  compute the weekly report and write that run date's partition;
+* start_reports_when_ready: run that for each date once its snapshots have landed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators import landing, report
 from tallyline.plans.inputs import Tables
@@ -23,6 +25,7 @@ from tallyline.session import work_dir
 from tallyline.sinks.files import as_date, read_metrics, write_metrics, write_snapshot
 from tallyline.sources.schemas import FACT_DATE_COLUMN, SNAPSHOT_TABLES
 from tallyline.sources.snapshots import list_folder, read_checked, read_snapshot_file
+from tallyline.streaming import landing_watch
 
 log = logging.getLogger(__name__)
 
@@ -113,5 +116,17 @@ def daily_report_run(spark: SparkSession, landing_dir: str, out: str, run_date:
     return read_metrics(spark, out, run_date), []
 
 
+def start_reports_when_ready(listing: DataFrame, root: str, out: str, work: str, available_now: bool = False) -> StreamingQuery:
+    """Watch a stream of file listings and run a date's report as soon as its five snapshots are there.
+
+    Listed paths are relative to `root`; each feed has its reports in its own folder of
+    `out`. `work` keeps the announced dates and the place in the stream.
+    """
+    spark = listing.sparkSession
+    return landing_watch.start_watch(
+        listing, os.path.join(work, "ready"), os.path.join(work, "checkpoint"), available_now,
+        on_ready=lambda feed, day: daily_report_run(spark, os.path.join(root, feed), os.path.join(out, feed), day))
+
+
 def read_empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], SNAPSHOT_TABLES[table][0])

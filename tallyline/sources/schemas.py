@@ -18,7 +18,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 MONEY = DecimalType(38, 2)
@@ -118,10 +117,3 @@ ENVELOPE = StructType([
         StructField("ts_ms", LongType(), True),
     ]), True),
 ])
-
-# The change log as read from the broker.
-CHANGE_LOG = _schema(
-    ("topic", StringType()), ("partition_id", IntegerType()), ("offset_id", LongType()),
-    ("published_at", TimestampType()),
-    ("msg_key", StringType()), ("msg_value", StringType()),
-)
