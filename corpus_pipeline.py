@@ -14,6 +14,9 @@ from tallyline.llm.queries import tokenizer_file
 from tallyline.session import work_dir
 from tallyline.sources.tables import read_table
 
+#: Words of the shortest passage that goes when documents share it.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -26,8 +29,8 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the passages that they share."""
-    cleaned = suffix_dedup.without_repeats(documents)
+    """All documents, without the passages of over 50 words that they share."""
+    cleaned = suffix_dedup.without_repeats(documents, length=PASSAGE_WORDS, in_words=True)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
 
 

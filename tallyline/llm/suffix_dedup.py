@@ -4,6 +4,9 @@ A byte goes if it lies in a stretch of `length` bytes that also starts anywhere
 same text or another. Texts are cut into runs so that equal stretches are filed under the
 same hash; each file's runs are laid out in one shard, whose suffix array and common
 prefixes show every repeat. Copies of a text or a run are worked on once.
+
+Stretches can be counted in words instead: then only whole words go, and the suffix array is
+that of the words' codes.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyline.llm.repeat_runs import runs
+from tallyline.llm.repeat_runs import CODE, runs, word_codes, word_places, word_runs
 from tallyline.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tallyline.llm.text_arrays import utf8
+from tallyline.llm.text_arrays import running_hash, utf8
 from tallyline.session import work_dir
 
 LENGTH = 400
@@ -53,6 +56,18 @@ def repeated_stretches(texts: list[bytes], length: int) -> list[list[tuple[int,
     return out
 
 
+def repeated_passages(texts: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the bytes of words that lie in a passage of `length` words with another occurrence in any of them."""
+    flat = [np.frombuffer(t, np.uint8) for t in texts]
+    places = [word_places(t) for t in flat]
+    codes = [word_codes(running_hash(t), *p).tobytes() for t, p in zip(flat, places)]
+    out = []
+    for (starts, ends), found in zip(places, repeated_stretches(codes, length * CODE)):
+        whole = [(-(-a // CODE), b // CODE) for a, b in found]
+        out.append([(int(starts[a]), int(ends[b - 1])) for a, b in whole if b - a >= length])
+    return out
+
+
 def _kept_by_text(frame: DataFrame, partitions: int) -> DataFrame:
     """Write rows bucketed by `of` to the shared folder, so that later joins on it don't move them again."""
     spark, name = frame.sparkSession, f"texts_{uuid.uuid4().hex}"
@@ -67,9 +82,10 @@ def text_name(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False) -> tuple[DataFrame, DataFrame]:
     """Distinct texts (of, copies, text), and where they repeat: (of, spans of start and end)."""
     spark = documents.sparkSession
+    runs_of, repeats_in = (word_runs, repeated_passages) if in_words else (runs, repeated_stretches)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = _kept_by_text(documents.select(text_name(F.col(text)).alias("of"), F.coalesce(F.col(text), F.lit("")).alias("text")).groupBy("of").agg(
         F.count(F.lit(1)).alias("copies"), F.first("text").alias("text")), partitions)
@@ -77,7 +93,7 @@ def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENG
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            found = [runs(data[a:b], length) for a, b in zip(offsets, offsets[1:])]
+            found = [runs_of(data[a:b], length) for a, b in zip(offsets, offsets[1:])]
             if not found:
                 continue
             row = np.repeat(np.arange(len(found)), [len(f["file"]) for f in found])
@@ -109,7 +125,7 @@ def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENG
     shards = max(1, volume // SHARD_BYTES)
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_stretches(shard["bytes"].tolist(), length)
+        found = repeats_in(shard["bytes"].tolist(), length)
         spans = [[(0, len(b))] if n > 1 else s for b, n, s in zip(shard["bytes"], shard["times"], found)]
         rows = [(f, c, [{"from": a, "to": b} for a, b in s]) for f, c, s in zip(shard["file"], shard["content"], spans) if s]
         return pd.DataFrame(rows, columns=["file", "content", "parts"])
@@ -121,13 +137,13 @@ def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENG
     return texts, same.unionByName(partly).groupBy("of").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False) -> DataFrame:
     """What is left of each distinct text: (of, n_bytes, n_removed, n_spans, kept).
 
     `of` is `text_name` of the text and `kept` the bytes that stay. All occurrences of a
     repeat go, the first one too. Null and empty texts are one text without bytes.
     """
-    texts, repeats = repeats_by_text(documents, text, length)
+    texts, repeats = repeats_by_text(documents, text, length, in_words)
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,9 +185,9 @@ def removal_report(documents: DataFrame, key: str = "doc_id", text: str = "text"
         F.col("key").alias(key), "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
-def without_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """The documents, with all their columns, their texts without repeated stretches."""
-    kept = remove_repeats(documents, text, length).select(F.col("of").alias("_of"), readable(F.col("kept")).alias("_kept"))
+def without_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False) -> DataFrame:
+    """The documents, with all their columns, their texts without repeated stretches of `length` bytes, or words."""
+    kept = remove_repeats(documents, text, length, in_words).select(F.col("of").alias("_of"), readable(F.col("kept")).alias("_kept"))
     row = F.struct(*[documents[c] for c in documents.columns if c != text]).alias("_row")
     joined = documents.select(row, text_name(documents[text]).alias("_of")).join(kept, "_of")
     return joined.select(*[F.col("_kept").alias(c) if c == text else F.col("_row")[c].alias(c) for c in documents.columns])

@@ -30,3 +30,11 @@ def test_stages(spark, tmp_path):
     assert ids[1] == ids[2] == [*clean, 1001] and set(ids[3]) <= set(ids[2]) and ids[4] == ids[3]
     want = {r.doc_id: r.text for r in kept[3].collect()}
     assert all(r.text == want[r.doc_id] and len(r.ids) == 4 * r.n_tokens for r in kept[4].collect())
+
+
+def test_passages_of_over_50_words_go_however_short_they_are(spark, tmp_path):
+    words = [f"{chr(97 + i % 26)}{i}" for i in range(51)]  # 51 words in fewer than 200 bytes
+    texts = ["one " + " ".join(words) + " two", "three " + " ".join(words) + " four", "five " + " ".join(w.upper() for w in words[1:]), "six " + " ".join(w.upper() for w in words[1:])]
+    documents = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    got = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_repeated_passages(spark, documents, str(tmp_path)).collect()}
+    assert got == {0: ["one", "two"], 1: ["three", "four"], 2: texts[2].split(), 3: texts[3].split()}

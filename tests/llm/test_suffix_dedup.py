@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -39,3 +40,26 @@ def test_all_repeats_go_and_nothing_else(spark):
     assert cleaned.columns == documents.columns
     assert {r.doc_id: r.text for r in cleaned.collect()} == {i: w[3].decode("utf-8", "ignore") for i, w in enumerate(want)}
     assert removal_report(documents.limit(0)).count() == 0
+
+
+def plain_words(texts, length):
+    """White space stays, and so do words outside every passage of `length` words that recurs."""
+    parts = [re.findall(r"[぀-鿿]|[^\s぀-鿿]+", t or "") for t in texts]
+    seen = Counter(tuple(p[i : i + length]) for p in parts for i in range(len(p) - length + 1))
+    out = []
+    for text, p in zip(texts, parts):
+        gone = {j for i in range(len(p) - length + 1) if seen[tuple(p[i : i + length])] > 1 for j in range(i, i + length)}
+        out.append([w for j, w in enumerate(p) if j not in gone])
+    return out
+
+
+def test_passages_are_counted_in_words(spark):
+    draw = random.Random(9)
+    some = lambda n: " ".join("".join(draw.choice("abcdeé") for _ in range(draw.randrange(1, 9))) for _ in range(n))
+    shared, chinese = some(60).split(), "".join(chr(0x4E00 + draw.randrange(900)) for _ in range(40))
+    texts = [some(draw.randrange(0, 60)) for _ in range(20)]
+    texts += [f"{some(9)} {' '.join(shared[a:b])} {some(9)}" for a, b in ((0, 60), (0, 12), (48, 60), (20, 31), (25, 40))]
+    texts += [some(9) + " x" + "\n".join(shared[:12]), some(5) + chinese + some(5), chinese[3:15] + some(7), "a " * 12, "b " * 13, "c " * 40, None, "", texts[3], texts[3]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: re.findall(r"[぀-鿿]|[^\s぀-鿿]+", r.text) for r in without_repeats(documents, length=12, in_words=True).collect()}
+    assert got == dict(enumerate(plain_words(texts, 12)))
