@@ -91,6 +91,13 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ).distinct()
 
 
+def _groups(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(print, key, label) of each fingerprint in rows (key, print): its smallest key, and the group that links reach."""
+    classes = rows.groupBy("print").agg(F.min("key").alias("key"))
+    labels = components(links(classes.select("print"), max_bits)).withColumnRenamed("vertex", "print")
+    return classes.join(labels, "print", "left").select("print", "key", F.coalesce("label", "print").alias("label"))
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(key, fingerprint, component_id) of every row: the smallest key that links of at most `max_bits` bits reach.
@@ -101,9 +108,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("print")).checkpoint()
-    classes = rows.groupBy("print").agg(F.min("key").alias("key"))
-    labels = components(links(classes.select("print"), max_bits)).withColumnRenamed("vertex", "print")
-    classes = classes.join(labels, "print", "left").select("print", "key", F.coalesce("label", "print").alias("label"))
+    classes = _groups(rows, max_bits)
     least = classes.groupBy("label").agg(F.min("key").alias("component_id"))
     reached = classes.join(least, "label").select("print", "component_id")
     return rows.join(reached, "print").select(F.col("key").alias(key), as_hex(F.col("print")).alias("fingerprint"), "component_id")
@@ -111,11 +116,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
 def first_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text",
                         words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: of each component, the rows with the smallest key stay.
+    """The documents without near copies: of each group, a row with the smallest key stays.
 
-    Rows that repeat a key are reduced to one. Rows without a key cannot be told apart and stay.
+    Rows that share a key but belong to different groups are told apart by their texts, so
+    each group keeps a row of its own. Rows without a key cannot be told apart and stay.
     """
-    found = near_duplicates(documents, key, text, words, max_bits)
-    kept = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    one_of_each = documents.join(kept, key, "left_semi").dropDuplicates([key])
-    return one_of_each.unionByName(documents.where(F.col(key).isNull()))
+    ensure_checkpoint_dir(documents.sparkSession)
+    content = F.xxhash64(F.col(text))
+    rows = documents.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("print"), content.alias("content")).checkpoint()
+    first = _groups(rows, max_bits).where(F.col("key").isNotNull()).groupBy("label").agg(
+        F.min(F.struct("key", "print")).alias("first")).select("first.key", "first.print")
+    kept = rows.join(first, ["key", "print"]).groupBy("key", "print").agg(F.min("content").alias("_content")).select(
+        F.col("key").alias(key), "_content")
+    one_of_each = documents.withColumn("_content", content).join(kept, [key, "_content"], "left_semi").dropDuplicates([key, "_content"])
+    return one_of_each.select(documents.columns).unionByName(documents.where(F.col(key).isNull()))

@@ -58,3 +58,9 @@ def test_one_row_of_each_group_stays(spark):
     got = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r.doc_id or 0 for r in got.collect()) == [0, 1, 3]
     assert first_of_each_group(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_that_share_a_key_keep_a_row_each(spark):
+    rows = [(5, "a b c d"), (5, "other words here now"), (5, "third text of this key"), (3, "third text of this key"), (6, "a b c d")]
+    got = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(3, "third text of this key"), (5, "a b c d"), (5, "other words here now")]
