@@ -138,18 +138,26 @@ def branch_contents(blocks: list[tuple[str, list[int]]]) -> list[tuple[int, int,
 
 
 BLOCKS = ArrayType(StructType([StructField("text", StringType()), StructField("branches", ArrayType(LongType()))]))
-CONTENTS = "branch long, content long, share double, host string"
+CONTENTS = "page long, branch long, content long, share double, host string"
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, branches) of a table with columns (host, html): branches whose content hardly varies on the host."""
+    """(host, branches) of a table with columns (host, html): branches whose content hardly varies on the host.
+
+    Pages of a host with the same text count once, however often they were crawled.
+    """
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(*c, host) for host, page in zip(batch["host"], batch["html"]) for c in branch_contents(text_blocks(page))]
-            yield pd.DataFrame(rows, columns=["branch", "content", "share", "host"])
-
-    seen = pages.mapInPandas(contents, CONTENTS).groupBy("host", "branch", "content").agg(
+            rows = []
+            for host, page in zip(batch["host"], batch["html"]):
+                blocks = text_blocks(page)
+                text = xxhash.xxh64_intdigest(" ".join(t for t, _ in blocks)) >> 1
+                rows += [(text, *c, host) for c in branch_contents(blocks)]
+            yield pd.DataFrame(rows, columns=["page", "branch", "content", "share", "host"])
+
+    distinct = pages.mapInPandas(contents, CONTENTS).dropDuplicates(["host", "page", "branch", "content"])
+    seen = distinct.groupBy("host", "branch", "content").agg(
         F.count(F.lit(1)).alias("n"), F.sum("share").alias("share"))
     merged = seen.groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum("share").alias("share"), F.sum(F.col("n") * F.log("n")).alias("bits"))

@@ -30,3 +30,10 @@ def test_what_a_site_repeats_is_removed(spark):
     assert texts[105] == "the same text on every page"
     assert texts[200] == TEXT + " {more}" and texts[201] == texts[202] == ""
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_count_once(spark):
+    page = "<article><p>{0} {1}</p><div class=note><p>part {0}</p></div></article>"
+    rows = [(i, "https://a.example/", page.format(i % 12 if i < 60 else 0, "story " * 9)) for i in range(400)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i].endswith(f" part {i % 12 if i < 60 else 0}") for i in range(400))
