@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tallyline.session import work_dir
 
-#: Pages that must show a branch before its variety says anything.
-LEAST_PAGES = 10
+#: Distinct pages that must show a branch before its variety says anything. Of so few, all must agree for it to be removed.
+LEAST_PAGES = 3
 #: Entropy of a branch's contents, as a share of the highest possible, below which it is removed.
 LEAST_ENTROPY = 0.3
 #: A branch that holds this share of its pages' text or more is what the pages are about.

@@ -37,3 +37,11 @@ def test_copies_of_a_page_count_once(spark):
     rows = [(i, "https://a.example/", page.format(i % 12 if i < 60 else 0, "story " * 9)) for i in range(400)]
     texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(texts[i].endswith(f" part {i % 12 if i < 60 else 0}") for i in range(400))
+
+
+def test_a_few_pages_show_what_their_site_repeats(spark):
+    page = "<article><p>{0} {1}</p><div class=x><p>{2}</p></div></article>"
+    rows = [(10 * n + i, f"https://s{n}.example/", page.format(f"page {i}", "story " * 9, "same" if i else last))
+            for n, last in ((2, "same"), (3, "same"), (4, "other"), (9, "same")) for i in range(n)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {n: texts[10 * n + 1].endswith("same") for n in (2, 3, 4, 9)} == {2: True, 3: False, 4: True, 9: False}
