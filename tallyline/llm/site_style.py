@@ -30,8 +30,10 @@ MAIN_SHARE = 0.4
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']+))?""")
 
-#: Elements whose content is no text of the page.
-UNREAD = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "xmp"}
+#: Elements without text of the page whose content is no markup: only their own end tag ends them.
+RAW = {"script", "style", "title", "textarea", "iframe", "xmp"}
+#: Elements without text of the page that hold other elements and end with their parent at the latest.
+UNREAD = {"noscript", "template", "svg", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -55,6 +57,11 @@ def _attributes(source: str) -> dict[str, str]:
     return {k.lower(): html.unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(source)} if source.strip(" /\n\t") else {}
 
 
+def _closes_itself(source: str) -> bool:
+    """Whether a tag's attributes end in a slash that isn't part of an unquoted value."""
+    return source.endswith("/") and not re.search(r"""=\s*[^\s"'>]+/$""", source)
+
+
 def _is_dressing(name: str, attributes: dict[str, str], in_main: bool) -> bool:
     if name in DRESSING or name == "header" and not in_main or "hidden" in attributes:
         return True
@@ -103,10 +110,17 @@ def text_blocks(page: str | None) -> list[tuple[str, list[int]]]:
                 if stack[depth][0] == name:
                     del stack[depth:]
                     break
-                if name in INLINE and stack[depth][0] not in INLINE:
+                if name in INLINE and stack[depth][0] not in INLINE and stack[depth][0] not in UNREAD:
                     break
             continue
-        if name in UNREAD:
+        if stack[-1][3] or name in UNREAD:
+            open_names = [entry[0] for entry in stack]
+            drawing = "svg" in open_names and "foreignobject" not in open_names
+            if _closes_itself(tag[3]) and (drawing or name in UNREAD):
+                continue
+            if drawing and name in SELF_CLOSING:  # no drawing holds these, so it was left open
+                del stack[open_names.index("svg") :]
+        if name in RAW:
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, place)
             place = end.end() if end else size
             continue
@@ -121,7 +135,7 @@ def text_blocks(page: str | None) -> list[tuple[str, list[int]]]:
             path = xxhash.xxh64_intdigest(f"{path}/{name}.{attributes.get('class', '')}") >> 1
             if name not in FLOW:
                 branches = (*branches, path)
-        stack.append((name, path, branches, skipped or _is_dressing(name, attributes, in_main), in_main))
+        stack.append((name, path, branches, skipped or name in UNREAD or _is_dressing(name, attributes, in_main), in_main))
     flush()
     main = any(inside for _, _, inside in blocks)
     return [(text, list(branches)) for text, branches, inside in blocks if inside or not main]

@@ -18,6 +18,15 @@ def test_one_page():
     assert text_blocks(None) == text_blocks("<script>never closed") == text_blocks("<p") == []
 
 
+def test_elements_left_open_end_with_their_parent():
+    read = lambda page: " ".join(t for t, _ in text_blocks(page))
+    assert read("<p>a <svg/> b <svg><title/><path d='x'/><text>no</text></svg> c</p>d") == "a b c d"
+    for name in ("svg", "object", "template", "noscript"):
+        assert read(f"<div>a <{name}>no</div><p>b <i><{name} class='x'>no</i> c</p> d") == "a b c d"
+        assert read(f"a <{name} data=/x/><div>no</div> no</{name}> b") == "a b"
+    assert read("<ul><li>a <svg><path/><li>b</ul><script/>no</script>c") == "a b c"
+
+
 def test_what_a_site_repeats_is_removed(spark):
     rows = [(i, f"https://A.example/{i}", PAGE.replace("{more}", f"<p>story {i} {'long ' * i}</p>")) for i in range(40)]
     copies = [(100 + i, "https://b.example/", "<article><div class=body><p>the same text on every page</div></article>") for i in range(30)]
