@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm import (
     embedding_dedup, encoding, fingerprints, mixing, simhash, site_style, suffix_dedup, token_counts, toxicity, url_filter,
+    vector_codes,
 )
 from tallyline.llm.url_filter import Rule
 from tallyline.sources.tables import read_table
@@ -77,3 +78,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of near-duplicate embeddings."""
     return embedding_dedup.near_duplicates(read_table(spark, tables, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what each label loses by them."""
+    return vector_codes.compress(read_table(spark, tables, "embeddings"))
