@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.llm import (
-    embedding_dedup, encoding, fingerprints, mixing, simhash, site_style, suffix_dedup, token_counts, toxicity, url_filter,
-    vector_codes,
+    embedding_dedup, encoding, fingerprints, mixing, quality, simhash, site_style,
+    suffix_dedup, token_counts, toxicity, url_filter, vector_codes,
 )
 from tallyline.llm.url_filter import Rule
 from tallyline.sources.tables import read_table
@@ -83,3 +83,8 @@ def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Four-byte codes of all embeddings, with what each label loses by them."""
     return vector_codes.compress(read_table(spark, tables, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of all documents, learnt from the labels that are not held out."""
+    return quality.score_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
