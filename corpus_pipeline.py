@@ -41,11 +41,7 @@ def mix(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, ids, text): token ids and the text they decode to."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encode = encoding.encoder(documents, tokenizer)
-    encoded = documents.select("doc_id", "lang", "source", encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          encoding.decoded(F.col("ids"), tokenizer).alias("text"))
+    return encoding.encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), ("doc_id", "lang", "source"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import os
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -18,21 +19,25 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import StringType
 
 from tallyline.llm.byte_pairs import cut, load
 from tallyline.llm.lexicon import Lexicon, compile_words
+from tallyline.llm.text_arrays import blocks, utf8
+from tallyline.session import work_dir
 
-#: Words in the lexicon; this bounds the file that each executor fetches to a few MB.
+#: Words in the lexicon, at most; this bounds the file that each executor fetches to a few MB.
 LEXICON_WORDS = 1 << 16
 #: Rare words whose ids a Python worker remembers before it starts over.
-REMEMBERED_WORDS = 300_000
-#: Characters of text that are encoded together.
-BLOCK_CHARS = 1 << 21
+REMEMBERED_WORDS = 50_000
+#: Bytes of text that are encoded together.
+BLOCK_BYTES = 1 << 19
+#: Steps in which counts double, for finding out how frequent a word of the lexicon has to be.
+LEVELS = 8
 
 
 def frequent_words(documents: DataFrame, tokenizer: str, text: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The pieces that occur most often in all documents, ties in alphabetical order."""
+    """The most frequent pieces of all documents: all that reach a count which no more than `most` pieces reach."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = load(tokenizer)
@@ -44,8 +49,14 @@ def frequent_words(documents: DataFrame, tokenizer: str, text: str = "text", mos
             yield pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
     counts = documents.select(F.col(text).alias("text")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [row.word for row in top.collect()]
+    folder = work_dir(documents.sparkSession, "piece-counts")
+    counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select(
+        "word", F.floor(F.log2("n") * LEVELS).cast("int").alias("level")).write.parquet(folder)
+    found = documents.sparkSession.read.parquet(folder)
+    sizes = found.groupBy("level").count().orderBy(F.desc("level")).collect()  # at most LEVELS for each doubling
+    reached = accumulate(r["count"] for r in sizes)
+    levels = [r.level for r, total in zip(sizes, reached) if total <= most]
+    return [r.word for r in found.where(F.col("level") >= levels[-1]).select("word").collect()] if levels else []
 
 
 def publish_lexicon(documents: DataFrame, tokenizer: str, text: str = "text", most: int = LEXICON_WORDS) -> str:
@@ -61,15 +72,15 @@ def publish_lexicon(documents: DataFrame, tokenizer: str, text: str = "text", mo
 
 
 class _Merged(dict):
-    """Ids of rare words, merged when first asked for."""
+    """Packed ids of rare words, merged when first asked for."""
 
     def __init__(self, tokenizer: str):
         self.rules = load(tokenizer)
 
-    def __missing__(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.rules.merged(self.rules.symbols(word.encode())), np.uint32)
+        ids = self[word] = np.array(self.rules.merged(self.rules.symbols(word.encode())), np.uint32).tobytes()
         return ids
 
 
@@ -96,11 +107,11 @@ def _encode(texts: list[str], lexicon: Lexicon, rare: _Merged) -> list[bytes]:
     known = np.flatnonzero(places >= 0)
     unknown = np.flatnonzero(places < 0)
     merged = [rare[words[i]] for i in unknown]
-    table = np.concatenate([lexicon.ids.view(np.uint32), *merged])
+    table = np.concatenate([lexicon.ids.view(np.uint32), np.frombuffer(b"".join(merged), np.uint32)])
     starts = np.zeros(len(words), np.int64)
     starts[known] = lexicon.starts[places[known]]
     lengths[known] = lexicon.starts[places[known] + 1] - lexicon.starts[places[known]]
-    lengths[unknown] = [len(m) for m in merged]
+    lengths[unknown] = [len(m) // 4 for m in merged]
     starts[unknown] = len(lexicon.ids) + np.cumsum(lengths[unknown]) - lengths[unknown]
     start, length = starts[codes], lengths[codes]
     if special:
@@ -113,29 +124,8 @@ def _encode(texts: list[str], lexicon: Lexicon, rare: _Merged) -> list[bytes]:
     return [flat[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
-def encoder(documents: DataFrame, tokenizer: str, text: str = "text"):
-    """A function Column -> Column that encodes texts, made from the words of these documents.
-
-    The result is binary: each id as a little-endian unsigned 32-bit number. Null and
-    empty texts have no ids. A special token's string in a text becomes that token.
-    """
-    name = publish_lexicon(documents, tokenizer, text)
-
-    @F.pandas_udf(BinaryType())
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lexicon, rare = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), _Merged(tokenizer)
-        for batch in batches:
-            texts = ["" if x is None else x for x in batch]
-            out, waiting, size = [], [], 0
-            for x in texts:
-                waiting.append(x)
-                size += len(x)
-                if size >= BLOCK_CHARS:
-                    out += _encode(waiting, lexicon, rare)
-                    waiting, size = [], 0
-            yield pd.Series(out + _encode(waiting, lexicon, rare), dtype=object)
-
-    return encode
+def _text_of(ids: bytes, table: list[bytes]) -> str:
+    return b"".join([table[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
 
 
 def decoded(ids: Column, tokenizer: str) -> Column:
@@ -145,20 +135,37 @@ def decoded(ids: Column, tokenizer: str) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = load(tokenizer).token_bytes()
         for batch in batches:
-            yield batch.map(lambda x: b"".join([table[i] for i in np.frombuffer(x, "<u4").tolist()]).decode("utf-8", "replace"))
+            yield batch.map(lambda x: _text_of(x, table))
 
     return decode(ids)
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_tokens, ids) of every row."""
-    encode = encoder(documents, tokenizer, text)
-    return documents.select(F.col(key), encode(F.col(text)).alias("ids")).select(
-        key, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+def encode_documents(documents: DataFrame, tokenizer: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
+    """The kept columns with n_tokens, ids and text: each row's token ids, and what they decode to.
+
+    `ids` is binary: each id as a little-endian unsigned 32-bit number. Null and empty texts
+    have no ids and decode to an empty text. A special token's string in a text becomes that
+    token. Repeated rows are kept. Columns that are not named are left out.
+    """
+    name = publish_lexicon(documents, tokenizer, text)
+    given = documents.select(F.col(text).alias("_text"), *keep)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, rare = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), _Merged(tokenizer)
+        table = rare.rules.token_bytes()
+        for batch in batches:
+            for first, last in blocks(utf8(batch.column(0))[1], BLOCK_BYTES):  # small blocks, so that little is held at once
+                part = batch.slice(first, last - first)
+                ids = _encode([x or "" for x in part.column(0).to_pylist()], lexicon, rare)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     pa.array([_text_of(x, table) for x in ids], pa.string())], names=[*keep, "n_tokens", "ids", "text"])
+
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[1:])
+    return given.mapInArrow(encode, f"{kept}, n_tokens long, ids binary, text string")
 
 
 def round_trip(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, ids_sha256, decoded_sha256): digests of each text's ids and of what they decode to."""
-    return encode_documents(documents, tokenizer, key, text).select(
-        key, "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"))
+    return encode_documents(documents, tokenizer, (key,), text).select(
+        key, "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

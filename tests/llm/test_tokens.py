@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyline.llm.byte_pairs import load
-from tallyline.llm.encoding import decoded, encode_documents, round_trip
+from tallyline.llm.encoding import decoded, encode_documents, frequent_words, round_trip
 from tallyline.llm.lexicon import Lexicon, compile_words
 from tallyline.llm.token_counts import PrefixCounts, at_every_prefix, longest_prefix, normal_form, token_count
 
@@ -36,12 +36,21 @@ def test_ids_equal_the_library(documents, tokenizers_dir):
     library = Tokenizer.from_file(path)
     want = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids for r in documents.collect()}
     encoded = encode_documents(documents, path)
-    for r in encoded.withColumn("text", decoded(F.col("ids"), path)).collect():
+    for r in encoded.withColumn("again", decoded(F.col("ids"), path)).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == want[r.doc_id] and r.n_tokens == len(want[r.doc_id])
-        assert r.text == library.decode(want[r.doc_id], skip_special_tokens=False)
+        assert r.text == r.again == library.decode(want[r.doc_id], skip_special_tokens=False)
     assert round_trip(documents.limit(0), path).count() == 0
 
 
+def test_frequent_words_are_all_that_reach_a_count(spark, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    rows = [(" ".join([w] * n),) for w, n in [("one", 9), ("two", 40), ("three", 3), ("four", 1)]]
+    repeated = spark.createDataFrame(rows + [(None,)], "text string")
+    assert sorted(frequent_words(repeated, path)) == [" one", " three", " two"]
+    assert sorted(frequent_words(repeated, path, most=2)) == [" one", " two"]
+    assert frequent_words(repeated, path, most=0) == frequent_words(repeated.limit(0), path) == []
+
+
 def test_counts_equal_the_library(documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
