@@ -1,7 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus, in order.
 
 Every stage takes the session, the documents that the one before it kept, and the folder
-of the tables. All but the last return documents with the columns they came with.
+of the tables. All but the last return documents with the columns they came with, whatever
+their names. An empty table gives an empty result. Rows with a null doc_id stay separate
+documents.
 """
 
 from __future__ import annotations
@@ -19,28 +21,28 @@ PASSAGE_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Null and empty texts are never toxic; repeated rows stay."""
     return toxicity.without_toxic(documents, read_table(spark, tables, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies. Null and empty texts are copies of each other."""
     return simhash.first_of_each_group(documents).select(documents.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """All documents, without the passages of over 50 words that they share."""
+    """All documents, without the passages of over 50 words that they share. A null text becomes an empty one."""
     cleaned = suffix_dedup.without_repeats(documents, length=PASSAGE_WORDS, in_words=True)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as the weight of their source asks for, in random order."""
+    """Documents as often as the weight of their source asks for, in random order. A null source is one of its own."""
     return mixing.mix_sources(documents)
 
 
 def to_tokens(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """(doc_id, lang, source, n_tokens, ids, text): token ids and the text they decode to."""
+    """(doc_id, lang, source, n_tokens, ids, text): token ids and the text they decode to, none for a null text."""
     return encoding.encode_documents(documents, tokenizer_file("byte_bpe_50k.json"), ("doc_id", "lang", "source"))
 
 

@@ -126,7 +126,8 @@ def first_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "
     rows = documents.select(F.col(key).alias("key"), fingerprint(F.col(text), words).alias("print"), content.alias("content")).checkpoint()
     first = _groups(rows, max_bits).where(F.col("key").isNotNull()).groupBy("label").agg(
         F.min(F.struct("key", "print")).alias("first")).select("first.key", "first.print")
-    kept = rows.join(first, ["key", "print"]).groupBy("key", "print").agg(F.min("content").alias("_content")).select(
-        F.col("key").alias(key), "_content")
-    one_of_each = documents.withColumn("_content", content).join(kept, [key, "_content"], "left_semi").dropDuplicates([key, "_content"])
-    return one_of_each.select(documents.columns).unionByName(documents.where(F.col(key).isNull()))
+    kept = rows.join(first, ["key", "print"]).groupBy("key", "print").agg(F.min("content").alias("content")).select("key", "content")
+    whole = F.struct(*[documents[c] for c in documents.columns]).alias("row")  # its columns may have any name
+    one_of_each = documents.select(whole, F.col(key).alias("key"), content.alias("content")).join(
+        kept, ["key", "content"], "left_semi").dropDuplicates(["key", "content"])
+    return one_of_each.select("row.*").unionByName(documents.where(F.col(key).isNull()))

@@ -38,3 +38,22 @@ def test_passages_of_over_50_words_go_however_short_they_are(spark, tmp_path):
     documents = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
     got = {r.doc_id: r.text.split() for r in corpus_pipeline.drop_repeated_passages(spark, documents, str(tmp_path)).collect()}
     assert got == {0: ["one", "two"], 1: ["three", "four"], 2: texts[2].split(), 3: texts[3].split()}
+
+
+def test_stages_take_odd_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    names = ["key", "content", "_content", "row", "_row", "of", "_of", "label", "print", "place", "copies", "n_tokens", "ids", "_text"]
+    rows = [(1, "some words", "en", "a", 10), (1, "some words", "en", "a", 10), (2, None, None, None, None), (3, "", "en", "a", 0),
+            (None, "more of them", "de", None, 12), (4, "x " * 200_000, "en", "a", 400_000)]
+    documents = spark.createDataFrame([(*r, *names) for r in rows], "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} string" for n in names))
+    for kind, given in (("rows", documents), ("none", documents.limit(0))):
+        for name, stage in corpus_pipeline.STAGES:
+            result = stage(spark, given, str(tmp_path))
+            if name != "tokens":
+                assert result.columns == given.columns
+                assert all(r[n] == n for r in result.collect() for n in names)
+            folder = str(tmp_path / f"{kind} of {name}")
+            result.write.parquet(folder)
+            given = spark.read.parquet(folder)
+            if name == "near copies" and given.count():
+                assert sorted(r.doc_id or 0 for r in given.collect()) == [0, 1, 2, 4]
