@@ -68,16 +68,13 @@ def _merge_sequences(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, .
     return keys, before[one], shorter[one], np.column_stack([np.bincount(where, amounts[:, c], len(keys)) for c in (0, 1)])
 
 
-def _count_sequences(words: list[str], counts: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """For each context length, the sequences of some words as `_merge_sequences` returns them."""
+def _count_sequences(words: list[str], counts: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The sequences with a context of n letters in some words, as `_merge_sequences` returns them."""
     data, offsets = utf8(pa.array(words, pa.large_string()))
     letters, places = _spelled(data, offsets[:-1], offsets[1:])
     each, sums = np.repeat(counts, np.diff(offsets) + 1, axis=0), running_hash(letters)
-    return [
-        _merge_sequences([(cut_hash(sums, places - n, places + 1), cut_hash(sums, places - n, places),
-                           cut_hash(sums, places - max(n - 1, 0), places + 1), each)])
-        for n in range(CONTEXT + 1)
-    ]
+    return _merge_sequences([(cut_hash(sums, places - n, places + 1), cut_hash(sums, places - n, places),
+                              cut_hash(sums, places - max(n - 1, 0), places + 1), each)])
 
 
 @dataclass
@@ -90,14 +87,15 @@ class SpellingModels:
     @classmethod
     def fit(cls, words: list[str], counts: np.ndarray) -> SpellingModels:
         """`counts` has a row for each word: how often toxic and ordinary documents use it."""
-        blocks_ = [_count_sequences(words[a : a + FIT_WORDS], counts[a : a + FIT_WORDS]) for a in range(0, len(words), FIT_WORDS)]
-        tables = [_merge_sequences([block[n] for block in blocks_]) for n in range(CONTEXT + 1)]
-        sequences, contexts = [], []
-        for n, (keys, before, _, amounts) in enumerate(tables):
+        sequences, contexts, longer = [], [], np.zeros(0, np.uint64)
+        for n in range(CONTEXT, -1, -1):  # one length at a time, as the counts take much more room than what stays of them
+            keys, before, shorter, amounts = _merge_sequences([
+                _count_sequences(words[a : a + FIT_WORDS], counts[a : a + FIT_WORDS], n) for a in range(0, len(words), FIT_WORDS)])
             before, context = np.unique(before, return_inverse=True)
             if n <= SHARED:  # in how many longer contexts a sequence occurs, for both classes at once
-                shorter = np.searchsorted(keys, tables[n + 1][2])
-                amounts = np.repeat(np.bincount(shorter, minlength=len(keys))[:, None].astype(float), 2, axis=1)
+                found = np.bincount(np.searchsorted(keys, longer), minlength=len(keys))
+                amounts = np.repeat(found[:, None].astype(float), 2, axis=1)
+            longer = shorter
             own_sequences, own_contexts = [], []
             for amount in amounts.T:
                 total = np.bincount(context, amount, len(before))
@@ -108,7 +106,7 @@ class SpellingModels:
                 own_contexts.append((before, left))
             sequences.append(own_sequences)
             contexts.append(own_contexts)
-        return cls(sequences, contexts)
+        return cls(sequences[::-1], contexts[::-1])
 
     def differences(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log-likelihood of each word in toxic documents, less that in ordinary ones."""
