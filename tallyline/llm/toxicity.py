@@ -32,8 +32,8 @@ PASSAGE_WORDS = 12
 #: Labelled documents of either class that the models are fitted on, at most; this bounds their size.
 TRAINING_ROWS = 2_000
 THRESHOLD = 0.7
-BLOCK_BYTES = 1 << 21
-#: Words whose letters are counted together when the models are fitted.
+BLOCK_BYTES = 1 << 19
+#: Words whose letters are counted or scored together.
 FIT_WORDS = 20_000
 #: Scored words that a Python worker remembers before it starts over.
 REMEMBERED_WORDS = 1_000_000
@@ -138,7 +138,8 @@ class WordDifferences:
         values[known] = self.values[at[known]]
         new = one[~known]
         if len(new):
-            values[~known] = self.models.differences(data, starts[new], ends[new])
+            parts = [new[a : a + FIT_WORDS] for a in range(0, len(new), FIT_WORDS)]
+            values[~known] = np.concatenate([self.models.differences(data, starts[part], ends[part]) for part in parts])
             if len(self.keys) > REMEMBERED_WORDS:
                 self.keys, self.values = keys, values
             else:
