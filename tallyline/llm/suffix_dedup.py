@@ -19,7 +19,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyline.llm.repeat_runs import CODE, runs, word_codes, word_places, word_runs
 from tallyline.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -137,11 +136,13 @@ def repeats_by_text(documents: DataFrame, text: str = "text", length: int = LENG
     return texts, same.unionByName(partly).groupBy("of").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False,
+                   readable: bool = False) -> DataFrame:
     """What is left of each distinct text: (of, n_bytes, n_removed, n_spans, kept).
 
     `of` is `text_name` of the text and `kept` the bytes that stay. All occurrences of a
-    repeat go, the first one too. Null and empty texts are one text without bytes.
+    repeat go, the first one too. Null and empty texts are one text without bytes. If `kept`
+    has to be readable, characters that a removal cut in two go as well.
     """
     texts, repeats = repeats_by_text(documents, text, length, in_words)
 
@@ -161,23 +162,14 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
                         removed += b - end
                         end = b
                 left.append(data[end:])
-                rows.append((of, len(data), removed, count, b"".join(left)))
+                kept = b"".join(left)
+                rows.append((of, len(data), removed, count, kept.decode("utf-8", "ignore").encode() if readable else kept))
             yield pd.DataFrame(rows, columns=["of", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return texts.join(repeats, "of", "left").select("of", "text", "spans").mapInPandas(
         remove, "of binary, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def readable(kept: Column) -> Column:
-    """Bytes as text, without characters that a removal cut in two."""
-
-    @F.pandas_udf(StringType())
-    def read(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda b: b.decode("utf-8", "ignore"))
-
-    return read(kept)
-
-
 def removal_report(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept_sha256) of every row."""
     digests = remove_repeats(documents, text, length).select("of", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
@@ -187,7 +179,8 @@ def removal_report(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 def without_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH, in_words: bool = False) -> DataFrame:
     """The documents, with all their columns, their texts without repeated stretches of `length` bytes, or words."""
-    kept = remove_repeats(documents, text, length, in_words).select(F.col("of").alias("_of"), readable(F.col("kept")).alias("_kept"))
+    kept = remove_repeats(documents, text, length, in_words, readable=True).select(
+        F.col("of").alias("_of"), F.col("kept").cast("string").alias("_kept"))
     row = F.struct(*[documents[c] for c in documents.columns if c != text]).alias("_row")
     joined = documents.select(row, text_name(documents[text]).alias("_of")).join(kept, "_of")
     return joined.select(*[F.col("_kept").alias(c) if c == text else F.col("_row")[c].alias(c) for c in documents.columns])
