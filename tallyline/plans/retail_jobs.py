@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import retail_analytics as ra
 from tallyline.operators import retail_audit as audit
-from tallyline.operators import models, retail
+from tallyline.operators import assortment, hidden_demand, last_stock, models, name_matches, restated_stock, retail
 from tallyline.plans.inputs import Tables
 from tallyline.session import work_dir
 from tallyline.sources.schemas import SNAPSHOT_TABLES
@@ -156,3 +156,33 @@ def sales_fact_build(spark: SparkSession, root: str, out: str | None = None) ->
 
 def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.stockout_risk(read_table(spark, root, "shelf_stock"))
+
+
+def sales_with_last_stock(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return last_stock.sales_with_last_stock(t.store_sales, t.stock_levels)
+
+
+def product_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    return name_matches.name_matches(read_table(spark, root, "supplier_items"))
+
+
+def lost_sales_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return hidden_demand.lost_sales(read_table(spark, root, "shelf_stock"))
+
+
+def demand_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return hidden_demand.demand_change_points(read_table(spark, root, "shelf_stock"))
+
+
+def restated_stock_reports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the weekly stock report as it was made, correct the weeks that later loads changed, and return what was wrong."""
+    folder = folder or work_dir(spark, "weekly-stock")
+    closing = restated_stock.closing_stock(read_table(spark, root, "stock_statements"))
+    restated_stock.write_report(closing, folder)
+    restated_stock.correct_report(spark, closing, folder)
+    return restated_stock.restated(closing)
+
+
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return assortment.assortment_gaps(Tables(spark, root).store_sales)

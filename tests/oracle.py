@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "products", "stores", "retail_calendar", "store_sales", "stock_levels",
     "landed_files", "bus_changes", "route_polls", "vehicle_reports",
+    "service_reports", "shelf_stock", "stock_statements", "supplier_items",
 ]
 
 
