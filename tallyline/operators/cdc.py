@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from tallyline.sources.schemas import ENVELOPE, POSITION_COLUMNS
 
@@ -33,31 +33,29 @@ UPSERT_OPS = ("c", "r", "u")
 OUTCOMES = ("ok", "delete", "tombstone", "malformed", "no_key")
 LONG_MIN = -(2**63)
 
-_CORRUPT = "_corrupt"
-_PARSE_SCHEMA = StructType(ENVELOPE.fields + [StructField(_CORRUPT, StringType(), True)])
-
 
 def parse_changes(changes: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Add the parsed envelope (`env`) and the message outcome (`outcome`).
 
-    A message whose typed parse fails is re-checked for being a JSON object at
-    all; that second parse only runs on the rare failing rows.
+    Between brackets, a message is a list of one element if it is one JSON value and nothing
+    else, so text after the value makes it malformed. Only a message with a field of the
+    wrong type is parsed again, to keep its other fields.
     """
     raw = F.col(value_col).cast("string")
-    env = F.from_json(raw, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    bracketed = F.concat(F.lit("["), raw, F.lit("]"))
     # The one-element explode fences the parse: without it the optimizer inlines the
     # parsed struct into every filter and field that reads it, parsing each message
     # once per extracted field instead of once.
-    parsed = changes.select("*", F.explode(F.array(env)).alias("env"))
+    values = F.from_json(bracketed, ArrayType(ENVELOPE))
+    again = F.when(F.json_array_length(bracketed) == 1, F.from_json(raw, ENVELOPE))
+    parsed = changes.select("*", F.explode(F.array(values)).alias("_values")).withColumn(
+        "env", F.explode(F.array(F.when(F.size("_values") == 1, F.get("_values", F.lit(0))).when(F.col("_values").isNull(), again)))).drop("_values")
     payload = F.col("env.payload")
     after = F.col("env.payload.after")
-    not_json_object = F.when(
-        F.col(f"env.{_CORRUPT}").isNotNull(), F.json_object_keys(raw).isNull()
-    ).otherwise(F.lit(False))
     op = payload.getField("op")
     outcome = (
         F.when(F.col(value_col).isNull(), F.lit("tombstone"))
-        .when(payload.isNull() | not_json_object, F.lit("malformed"))
+        .when(payload.isNull(), F.lit("malformed"))
         .when(op == "d", F.lit("delete"))
         .when(~F.coalesce(op.isin(*UPSERT_OPS), F.lit(False)), F.lit("malformed"))
         .when(

@@ -21,6 +21,7 @@ from tallyline.functions.columns import (
     utc_window_start,
 )
 from tallyline.operators.cdc import after_image
+from tallyline.operators.network import passages
 from tallyline.sources.schemas import POSITION_COLUMNS
 
 SEQUENCE_ORDER = ["event_time", "record_id", "lat", "lon"]
@@ -247,41 +248,17 @@ def stop_location_clusters(pos: DataFrame, cells_per_degree: int = 500, min_repo
     )
 
 
-def headway_by_route(pos: DataFrame, cells_per_degree: int = 200, accuracy: int = 10_000) -> DataFrame:
-    """Time between successive buses passing the same point of a route and direction.
+def headway_by_route(pos: DataFrame) -> DataFrame:
+    """Each passage of a vehicle through a grid cell of its route, with the time since another vehicle passed there.
 
-    A point is a 1/cells_per_degree-degree grid cell (about 550 m at 1/200). A
-    vehicle's passage through a cell is its first report there in a visit (a new
-    visit starts after 30 minutes away); headway is the gap between consecutive
-    passages of different vehicles at the same (route, direction, cell). Windows
-    are partitioned by that point, so a busy route spreads over its cells.
-    One row per (routeId, directionId): passages, headways, and approximate
-    median and 90th-percentile headway in seconds, with the mean.
+    Returns the columns of `passages` and headway_s, which is null for the first passage of a
+    cell and when the same vehicle comes again. Windows are partitioned by the cell, so a
+    busy route spreads over its cells.
     """
-    pts = pos.where(F.col("directionId").isNotNull()).select(
-        "routeId", "directionId", "id", "event_time",
-        _cell("lat", cells_per_degree).alias("cy"), _cell("lon", cells_per_degree).alias("cx"),
-    )
-    visit_w = Window.partitionBy("routeId", "directionId", "cy", "cx", "id").orderBy("event_time")
-    gap = F.col("event_time") - F.lag("event_time").over(visit_w)
-    passages = pts.withColumn("gap", gap).where(F.col("gap").isNull() | (F.col("gap") > 1_800_000))
-    point_w = Window.partitionBy("routeId", "directionId", "cy", "cx").orderBy("event_time", "id")
-    prev_t = F.lag("event_time").over(point_w)
-    prev_id = F.lag("id").over(point_w)
-    headways = passages.select(
-        "routeId", "directionId",
-        F.when(prev_id != F.col("id"), (F.col("event_time") - prev_t) / F.lit(1000.0)).alias("headway_s"),
-    )
-    q = F.percentile_approx("headway_s", [0.5, 0.9], accuracy)
-    return headways.groupBy("routeId", "directionId").agg(
-        F.count(F.lit(1)).alias("passages"),
-        F.count("headway_s").alias("headways"),
-        q.alias("q"),
-        F.avg("headway_s").alias("mean_headway_s"),
-    ).select(
-        "routeId", "directionId", "passages", "headways",
-        F.col("q")[0].alias("median_headway_s"), F.col("q")[1].alias("p90_headway_s"), "mean_headway_s",
-    )
+    place = Window.partitionBy("routeId", "directionId", "cell_lat", "cell_lon").orderBy("passed_at", "id")
+    before = F.lag(F.struct("id", "passed_at")).over(place)
+    seconds = (F.unix_micros("passed_at") - F.unix_micros("before.passed_at")) / 1e6
+    return passages(pos).withColumn("before", before).withColumn("headway_s", F.when(F.col("before.id") != F.col("id"), seconds)).drop("before")
 
 
 def bunched_vehicles(reports: DataFrame, within_km: float = 0.2, cell_km: float = 1.0) -> DataFrame:
