@@ -1,8 +1,10 @@
 """Main text of web pages, with a style tree of each site to tell its content from its dressing.
 
-Pages of a host are merged into one tree of elements. A branch whose content hardly varies
-from page to page carries no information and is removed from each of them. Elements that
-name their purpose (menus, adverts, forms and the like) are left out on any page, so a host
+Pages of a host are merged into one tree of elements, and two entropies tell how much each
+branch varies from page to page. Where a site lays out branches side by side, the one with its
+articles is built anew for each page, while menus, adverts and footers keep their form whatever
+their words: these are removed. So is a branch anywhere whose content hardly varies. Elements
+that name their purpose (menus, adverts, forms and the like) are left out besides, so a host
 with a single page is served too.
 """
 
@@ -10,11 +12,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -24,6 +27,8 @@ from tallyline.session import work_dir
 LEAST_PAGES = 3
 #: Entropy of a branch's contents, as a share of the highest possible, below which it is removed.
 LEAST_ENTROPY = 0.3
+#: Entropy of a branch's presentation, as a share of that of the most varied branch beside it, below which it is removed.
+LEAST_VARIETY = 0.5
 #: A branch that holds this share of its pages' text or more is what the pages are about.
 MAIN_SHARE = 0.4
 
@@ -40,7 +45,7 @@ INLINE = {
     "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 #: Elements of running text; they are no branches of the style tree.
-FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "dt", "dd", "td", "th", "tr", "tbody", "br", "hr", "html", "body", "article", "main"}
+FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "dt", "dd", "td", "th", "tr", "tbody", "br", "hr", "html", "body"}
 #: Elements that one of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 DRESSING = {"nav", "footer", "aside", "form", "menu", "button", "select", "dialog", "head"}
@@ -75,21 +80,35 @@ def _is_dressing(name: str, attributes: dict[str, str], in_main: bool) -> bool:
     return not words.isdisjoint(DRESSING_NAMES) or "header" in words and not in_main
 
 
-def text_blocks(page: str | None) -> list[tuple[str, list[int]]]:
-    """The page's blocks of text in order, each with the branches of the style tree that it lies in.
+class Block(NamedTuple):
+    """A piece of running text and its place in the style tree."""
+
+    text: str
+    #: Branches that it lies in, from the outermost.
+    branches: tuple[int, ...]
+    #: The element that holds it, as its path of tags and classes.
+    holder: int
+    #: Whether an element around it names a purpose other than content.
+    dressing: bool
+    #: The article or main element around it, 0 if none.
+    main: int
+
 
-    If the page has an article or main element, only text inside one counts. Elements left
-    open end with what contains them.
+def page_blocks(page: str | None) -> list[Block]:
+    """All blocks of text that a page shows, in order. Elements left open end with what contains them.
+
+    Text in an inline element that names its purpose is left out, as such an element is no branch.
     """
     page = page or ""
-    stack: list[tuple[str, int, tuple[int, ...], bool, bool]] = [("", 0, (), False, False)]
-    blocks: list[tuple[str, tuple[int, ...], bool]] = []
+    stack: list[tuple[str, int, tuple[int, ...], bool, bool, int]] = [("", 0, (), False, False, 0)]
+    blocks: list[Block] = []
     waiting: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(waiting)).split())
         if text:
-            blocks.append((text, stack[-1][2], stack[-1][4]))
+            _, path, branches, _, dressing, main = stack[-1]
+            blocks.append(Block(text, branches, path, dressing, main))
         waiting.clear()
 
     place, size = 0, len(page)
@@ -128,62 +147,120 @@ def text_blocks(page: str | None) -> list[tuple[str, list[int]]]:
             continue
         if name in SELF_CLOSING and stack[-1][0] == name:
             stack.pop()
-        _, path, branches, skipped, in_main = stack[-1]
+        _, path, branches, skipped, dressing, main = stack[-1]
         attributes = _attributes(tag[3])
-        in_main = in_main or name in ("article", "main") or attributes.get("role") == "main"
         if name not in INLINE:
             path = xxhash.xxh64_intdigest(f"{path}/{name}.{attributes.get('class', '')}") >> 1
             if name not in FLOW:
                 branches = (*branches, path)
-        stack.append((name, path, branches, skipped or name in UNREAD or _is_dressing(name, attributes, in_main), in_main))
+        if not main and (name in ("article", "main") or attributes.get("role") == "main"):
+            main = path
+        named = _is_dressing(name, attributes, main != 0)
+        skipped = skipped or name in UNREAD or named and name in INLINE
+        stack.append((name, path, branches, skipped, dressing or named, main))
     flush()
-    main = any(inside for _, _, inside in blocks)
-    return [(text, list(branches)) for text, branches, inside in blocks if inside or not main]
+    return blocks
+
 
+def without_dressing(blocks: list[Block]) -> list[Block]:
+    """Blocks outside elements that name another purpose. If any lies in an article or main element, only such count."""
+    plain = [block for block in blocks if not block.dressing]
+    return [block for block in plain if block.main] or plain
 
-def branch_contents(blocks: list[tuple[str, list[int]]]) -> list[tuple[int, int, float]]:
-    """Each branch of a page with a hash of its text and its share of the page's text."""
-    parts: dict[int, list[str]] = {}
-    for text, branches in blocks:
-        for branch in dict.fromkeys(branches):
-            parts.setdefault(branch, []).append(text)
-    total = sum(len(text) for text, _ in blocks)
-    return [(b, xxhash.xxh64_intdigest(" ".join(t)) >> 1, sum(map(len, t)) / total) for b, t in parts.items()]
+
+def text_blocks(page: str | None) -> list[tuple[str, list[int]]]:
+    """The blocks of a page by itself that are no dressing, each with its branches of the style tree."""
+    return [(block.text, list(block.branches)) for block in without_dressing(page_blocks(page))]
+
+
+def _digest(parts: Iterable[object]) -> int:
+    return xxhash.xxh64_intdigest(" ".join(map(str, parts))) >> 1
+
+
+def branches_of(blocks: list[Block]) -> list[tuple[int, int, int, int, float, bool]]:
+    """(branch, the branch around it, content, presentation, share of the page's text, whether it is layout).
+
+    Content is a hash of the branch's words, presentation one of the elements that hold them. A
+    branch is layout if nothing around it is an article or has running text of its own.
+    """
+    inside: dict[int, list[Block]] = {}
+    around: dict[int, tuple[int, ...]] = {}
+    running = {block.branches[-1] if block.branches else 0 for block in blocks} | {block.main for block in blocks if block.main}
+    for block in blocks:
+        for depth, branch in enumerate(block.branches):
+            if branch not in around:
+                around[branch] = (0, *block.branches[:depth])
+            found = inside.setdefault(branch, [])
+            if not found or found[-1] is not block:
+                found.append(block)
+    total = sum(len(block.text) for block in blocks)
+    return [
+        (branch, around[branch][-1], _digest(b.text for b in found), _digest(b.holder for b in found),
+         sum(len(b.text) for b in found) / total, running.isdisjoint(around[branch]))
+        for branch, found in inside.items()
+    ]
 
 
 BLOCKS = ArrayType(StructType([StructField("text", StringType()), StructField("branches", ArrayType(LongType()))]))
-CONTENTS = "page long, branch long, content long, share double, host string"
+BRANCHES = "host string, page long, branch long, around long, content long, presentation long, share double, layout boolean"
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """(host, branches) of a table with columns (host, html): branches whose content hardly varies on the host.
+def branch_entropies(pages: DataFrame) -> DataFrame:
+    """Each branch of each host in a table with columns (host, html), and how much it varies.
 
-    Pages of a host with the same text count once, however often they were crawled.
+    Returns (host, branch, around, pages, share, layout, content_entropy, presentation_entropy),
+    entropies in nats. Pages of a host with the same text but for their dressing count once,
+    however often they were crawled.
     """
 
-    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
-                blocks = text_blocks(page)
-                text = xxhash.xxh64_intdigest(" ".join(t for t, _ in blocks)) >> 1
-                rows += [(text, *c, host) for c in branch_contents(blocks)]
-            yield pd.DataFrame(rows, columns=["page", "branch", "content", "share", "host"])
-
-    distinct = pages.mapInPandas(contents, CONTENTS).dropDuplicates(["host", "page", "branch", "content"])
-    seen = distinct.groupBy("host", "branch", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("share").alias("share"))
-    merged = seen.groupBy("host", "branch").agg(
-        F.sum("n").alias("pages"), F.sum("share").alias("share"), F.sum(F.col("n") * F.log("n")).alias("bits"))
-    entropy = 1 - F.col("bits") / (F.col("pages") * F.log("pages"))
-    return merged.where((F.col("pages") >= LEAST_PAGES) & (F.col("share") / F.col("pages") < MAIN_SHARE)).where(
-        entropy < LEAST_ENTROPY).groupBy("host").agg(F.collect_set("branch").alias("dull"))
-
-
-def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html") -> DataFrame:
+                blocks = page_blocks(page)
+                text = _digest(block.text for block in without_dressing(blocks))
+                rows += [(host, text, *branch) for branch in branches_of(blocks)]
+            yield pd.DataFrame(rows, columns=[part.split()[0] for part in BRANCHES.split(", ")])
+
+    of_page = F.min(F.struct("around", "content", "presentation", "share", "layout")).alias("it")
+    distinct = pages.mapInPandas(read, BRANCHES).groupBy("host", "page", "branch").agg(of_page)
+    forms = F.explode(F.array(
+        F.struct(F.lit(True).alias("is_content"), F.col("it.content").alias("form")),
+        F.struct(F.lit(False).alias("is_content"), F.col("it.presentation").alias("form")))).alias("of")
+    seen = distinct.select("host", "branch", "it", forms).groupBy("host", "branch", "of").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("it.share").alias("share"), F.min("it.around").alias("around"),
+        F.min("it.layout").alias("layout"))
+
+    def entropy(of: Column) -> Column:
+        return F.log(F.sum(F.when(of, F.col("n")))) - F.sum(F.when(of, F.col("n") * F.log("n"))) / F.sum(F.when(of, F.col("n")))
+
+    content = F.col("of.is_content")
+    return seen.groupBy("host", "branch").agg(
+        F.min("around").alias("around"), F.sum(F.when(content, F.col("n"))).alias("pages"),
+        (F.sum("share") / F.sum("n")).alias("share"), F.min("layout").alias("layout"),
+        entropy(content).alias("content_entropy"), entropy(~content).alias("presentation_entropy"))
+
+
+def unimportant_branches(pages: DataFrame) -> DataFrame:
+    """(host, dull) of a table with columns (host, html): branches that tell nothing about the single page.
+
+    These are branches whose content hardly varies on the host, and layout whose presentation
+    varies much less than that of the most varied layout beside it.
+    """
+    known = branch_entropies(pages).where(F.col("pages") >= LEAST_PAGES)
+    beside = known.where("layout").groupBy("host", "around").agg(F.max("presentation_entropy").alias("most"))
+    repeated = F.col("content_entropy") < LEAST_ENTROPY * F.log("pages")
+    uniform = F.col("layout") & (F.col("presentation_entropy") < LEAST_VARIETY * F.col("most"))
+    return known.join(beside, ["host", "around"], "left").where(
+        (F.col("share") < MAIN_SHARE) & (repeated | F.coalesce(uniform, F.lit(False)))
+    ).groupBy("host").agg(F.collect_set("branch").alias("dull"))
+
+
+def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html",
+              by_name: bool = True) -> DataFrame:
     """(key, url, text, n_chars) of every page: its main text, blocks in page order joined by one space.
 
-    Null and empty pages have an empty text. Pages without a host form a site of their own.
+    With `by_name` off, the style tree alone decides, whatever elements are called. Null and empty pages have an empty text. Pages without a host form a site of their own.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
@@ -193,7 +270,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_col
 
     @F.pandas_udf(BLOCKS)
     def blocks(html_texts: pd.Series) -> pd.Series:
-        return html_texts.map(lambda page: [{"text": t, "branches": b} for t, b in text_blocks(page)])
+        choose = without_dressing if by_name else list
+        return html_texts.map(lambda page: [{"text": b.text, "branches": b.branches} for b in choose(page_blocks(page))])
 
     kept = F.filter("blocks", lambda b: F.col("dull").isNull() | ~F.arrays_overlap(b.branches, F.col("dull")))
     text = F.array_join(F.transform(kept, lambda b: b.text), " ")

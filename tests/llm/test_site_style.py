@@ -1,8 +1,12 @@
 """Main text of invented pages."""
 
+import math
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm.site_style import main_text, text_blocks
+from tallyline.llm.site_style import branch_entropies, main_text, text_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header>Site</header><nav><ul><li><a href="/x">Menu</a></ul></nav><!-- <p>old</p> --><div class="ad">Buy</div>
@@ -54,3 +58,34 @@ def test_a_few_pages_show_what_their_site_repeats(spark):
             for n, last in ((2, "same"), (3, "same"), (4, "other"), (9, "same")) for i in range(n)]
     texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {n: texts[10 * n + 1].endswith("same") for n in (2, 3, 4, 9)} == {2: True, 3: False, 4: True, 9: False}
+
+
+def test_menus_and_adverts_go_by_their_form_alone(spark):
+    # invented pages whose elements name no purpose and whose words all differ
+    def page(i):
+        links = "".join(f"<li>link {i} {k}</li>" for k in range(3 + i % 2))
+        story = "".join(f"<p>story {i} part {k}</p>" for k in range(2 + i % 9))
+        return (f"<div class=w><div class=a><ul>{links}</ul></div><div class=b>buy {i}</div>"
+                f"<div class=c>{story}<div class=d>by author {i}</div></div><div class=e><p>words {i} of the site</p></div></div>")
+
+    rows = [(i, "https://a.example/", page(i)) for i in range(36)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for by_name in (True, False):
+        for row in main_text(pages, by_name=by_name).collect():
+            parts = [f"story {row.page_id} part {k}" for k in range(2 + row.page_id % 9)]
+            assert row.text == " ".join([*parts, f"by author {row.page_id}"])
+
+    def entropy(values):
+        return -sum(n / len(rows) * math.log(n / len(rows)) for n in Counter(values).values())
+
+    got = branch_entropies(pages.withColumn("host", F.lit("a"))).collect()
+    assert {r.pages for r in got} == {36} and len(got) == 7
+    assert all(r.content_entropy == pytest.approx(math.log(36)) for r in got)
+    want = [entropy((i % 2, i % 9) for i in range(36)), entropy(i % 9 for i in range(36)), *[entropy(i % 2 for i in range(36))] * 2, 0, 0, 0]
+    assert sorted((r.presentation_entropy for r in got), reverse=True) == pytest.approx(want, abs=1e-9)
+
+
+def test_the_style_tree_alone_finds_the_articles_of_larger_sites(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    alone = main_text(pages, by_name=False).select("page_id", F.col("text").alias("alone"))
+    assert main_text(pages).join(alone, "page_id").where(F.col("text") == F.col("alone")).count() == pages.count()
