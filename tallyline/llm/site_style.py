@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -248,12 +248,10 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     varies much less than that of the most varied layout beside it.
     """
     known = branch_entropies(pages).where(F.col("pages") >= LEAST_PAGES)
-    beside = known.where("layout").groupBy("host", "around").agg(F.max("presentation_entropy").alias("most"))
+    most = F.max(F.when(F.col("layout"), F.col("presentation_entropy"))).over(Window.partitionBy("host", "around"))
     repeated = F.col("content_entropy") < LEAST_ENTROPY * F.log("pages")
     uniform = F.col("layout") & (F.col("presentation_entropy") < LEAST_VARIETY * F.col("most"))
-    return known.join(beside, ["host", "around"], "left").where(
-        (F.col("share") < MAIN_SHARE) & (repeated | F.coalesce(uniform, F.lit(False)))
-    ).groupBy("host").agg(F.collect_set("branch").alias("dull"))
+    return known.withColumn("most", most).where((F.col("share") < MAIN_SHARE) & (repeated | uniform)).groupBy("host").agg(F.collect_set("branch").alias("dull"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html_column: str = "html",
