@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tallyline.operators.retail import daily_sales
-from tallyline.sinks.keyed import KeyedTable
+from tallyline.sinks.tables import read_or_empty, write_batch_partition
 from tallyline.sources.schemas import MONEY
 
 KEY = ["store_key", "prod_key", "sales_date"]
@@ -24,27 +24,18 @@ TABLE_SCHEMA = StructType(
 )
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEY, "sales_month").agg(*[F.sum(name).alias(name) for name in SUMS])
-
-
-def totals_table(path: str, merge_every: int = 50) -> KeyedTable:
-    """The table of totals at `path`, merged whole every `merge_every` batches."""
-    return KeyedTable(path, TABLE_SCHEMA, _added_up, ("sales_month",), merge_every)
-
-
-def add_lines(lines: DataFrame, batch_id: int, table: KeyedTable) -> None:
-    """Add one micro-batch of sales lines to the totals."""
-    table.upsert(daily_sales(lines).withColumn("sales_month", F.trunc("sales_date", "month")), batch_id)
+def add_lines(lines: DataFrame, batch_id: int, table: str) -> None:
+    """Append the sums of one micro-batch of sales lines to the table of totals."""
+    sums = daily_sales(lines).withColumn("sales_month", F.trunc("sales_date", "month")).select(TABLE_SCHEMA.names)
+    write_batch_partition(sums.hint("rebalance", "sales_month"), table, batch_id, ("sales_month",))
 
 
 def start_totals(lines: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                  name: str = "sales_daily_totals") -> StreamingQuery:
-    totals = totals_table(table)
     writer = (
         lines.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: add_lines(df, bid, totals))
+        .foreachBatch(lambda df, bid: add_lines(df, bid, table))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -52,4 +43,5 @@ def start_totals(lines: DataFrame, table: str, checkpoint: str, available_now: b
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame:
-    return totals_table(table).read(spark).select(*KEY, *SUMS)
+    """Totals of every store, product and day over all batches."""
+    return read_or_empty(spark, table, TABLE_SCHEMA).groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in SUMS])

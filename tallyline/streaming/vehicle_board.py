@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from tallyline.operators import polls
-from tallyline.sinks.keyed import KeyedTable
+from tallyline.sinks.tables import read_or_empty, write_batch_partition
 from tallyline.sources.schemas import POSITION
 
 BOARD_COLUMNS = ["id", "routeId", "directionId", "reported_at", "kph", "heading", "lat", "lon"]
@@ -36,18 +36,18 @@ def reports(responses: DataFrame) -> DataFrame:
     return records.withColumn("reported_at", F.timestamp_micros(polled - F.col("secsSinceReport").cast("long") * 1_000_000))
 
 
-def board_table(path: str, merge_every: int = 50) -> KeyedTable:
-    return KeyedTable(path, TABLE_SCHEMA, newest_reports, merge_every=merge_every)
+def add_responses(responses: DataFrame, batch_id: int, table: str) -> None:
+    """Append the newest report of each vehicle in one micro-batch of responses."""
+    write_batch_partition(newest_reports(reports(responses)), table, batch_id)
 
 
 def start_board(responses: DataFrame, table: str, checkpoint: str, available_now: bool = False,
                 name: str = "vehicle_board") -> StreamingQuery:
     """Start keeping the board at `table`; `checkpoint` holds the place in the stream it resumes from."""
-    board = board_table(table)
     writer = (
         responses.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: board.upsert(reports(df), bid))
+        .foreachBatch(lambda df, bid: add_responses(df, bid, table))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -55,4 +55,5 @@ def start_board(responses: DataFrame, table: str, checkpoint: str, available_now
 
 
 def read_board(spark: SparkSession, table: str) -> DataFrame:
-    return board_table(table).read(spark).select(*BOARD_COLUMNS)
+    """The latest report of every vehicle over all batches."""
+    return newest_reports(read_or_empty(spark, table, TABLE_SCHEMA)).select(*BOARD_COLUMNS)

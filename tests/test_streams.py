@@ -56,11 +56,10 @@ def test_upsert_stream_equals_batch_across_restart(spark, sf001, feed, tmp_path)
 def test_upsert_replayed_batch_leaves_table_unchanged(spark, odd, tmp_path):
     log = spark.read.parquet(os.path.join(odd, "bus_changes.parquet"))
     path, work = str(tmp_path / "table"), str(tmp_path / "work")
-    table = cdc_upsert.positions_table(path)
-    cdc_upsert.upsert_batch(log, 0, table, work)
+    cdc_upsert.upsert_batch(log, 0, path, work)
     before = cdc_upsert.read_positions_table(spark, path).collect()
-    cdc_upsert.upsert_batch(log, 0, table, work)
-    cdc_upsert.upsert_batch(log.limit(0), 1, table, work)
+    cdc_upsert.upsert_batch(log, 0, path, work)
+    cdc_upsert.upsert_batch(log.limit(0), 1, path, work)
     after = cdc_upsert.read_positions_table(spark, path).collect()
     assert sorted(before) == sorted(after)
     _same(cdc_upsert.read_positions_table(spark, path), changes.cdc_latest_per_key(spark, odd))
@@ -75,9 +74,8 @@ def test_older_version_in_later_batch_never_wins(spark, tmp_path):
 
     schema = "topic string, partition_id int, offset_id bigint, published_at timestamp, msg_key string, msg_value string"
     path, work = str(tmp_path / "table"), str(tmp_path / "work")
-    table = cdc_upsert.positions_table(path)
-    cdc_upsert.upsert_batch(spark.createDataFrame([msg(1, 2000, 10)], schema), 0, table, work)
-    cdc_upsert.upsert_batch(spark.createDataFrame([msg(2, 1000, 20), msg(3, "null", 30)], schema), 1, table, work)
+    cdc_upsert.upsert_batch(spark.createDataFrame([msg(1, 2000, 10)], schema), 0, path, work)
+    cdc_upsert.upsert_batch(spark.createDataFrame([msg(2, 1000, 20), msg(3, "null", 30)], schema), 1, path, work)
     rows = cdc_upsert.read_positions_table(spark, path).collect()
     assert [(r.record_id, r.kph, r.event_time) for r in rows] == [(7, 10, 2000)]
 
