@@ -253,22 +253,25 @@ def basket_stats(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_affinity(sales: DataFrame, min_baskets: int = 20) -> DataFrame:
+def product_pair_affinity(sales: DataFrame, min_baskets: int = 20, block_items: int = 500) -> DataFrame:
     """Product pairs found together in at least `min_baskets` baskets, with support and confidence.
 
     A pair can only reach the threshold if both products do, so baskets are first
-    cut down to their frequent products. Each (basket, product) row then pairs with
-    the greater frequent products of its own basket; rows are spread by basket and
-    product, so one very large basket is split over many tasks, and pair counts
+    cut down to their frequent products. Each basket is cut into blocks of about
+    `block_items` products, one for most baskets, and each of its products meets the
+    greater ones block by block. So no task holds a very large basket, and pair counts
     combine map-side before the shuffle on the pair.
     """
     items = sales.where(F.col("prod_key").isNotNull()).select("trans_id", "prod_key").distinct()
     support = items.groupBy("prod_key").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = support.where(F.col("baskets") >= min_baskets)
     kept = items.join(frequent.select("prod_key"), "prod_key", "left_semi")
-    baskets = kept.groupBy("trans_id").agg(F.array_sort(F.collect_list("prod_key")).alias("items"))
-    rows = kept.join(baskets, "trans_id").repartition("trans_id", "prod_key")
-    pairs = rows.select(
+    sizes = kept.groupBy("trans_id").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("blocks"))
+    rows = kept.join(sizes, "trans_id")
+    blocks = rows.groupBy("trans_id", F.pmod(F.xxhash64("prod_key"), "blocks").cast("int").alias("block")).agg(
+        F.collect_list("prod_key").alias("items"))
+    visits = rows.select("trans_id", "prod_key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = visits.join(blocks, ["trans_id", "block"]).select(
         F.col("prod_key").alias("prod_a"),
         F.explode(F.filter("items", lambda y: y > F.col("prod_key"))).alias("prod_b"),
     )
@@ -292,17 +295,23 @@ def approx_distinct_products_sold(sales: DataFrame, calendar: DataFrame, rsd: fl
     )
 
 
-def sales_amount_quantiles(sales: DataFrame, products: DataFrame, calendar: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    lines = calendar_lines(sales, calendar).select("prod_key", "sales_amt")
+def sales_amount_quantiles(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Median and 95th-percentile line amount per product category; lines without an amount only count as lines.
+
+    Lines are counted by product and amount before anything is joined, and a quantile is the
+    first amount up to which enough lines have been counted.
+    """
+    counts = calendar_lines(sales, calendar).groupBy("prod_key", "sales_amt").agg(F.count(F.lit(1)).alias("n"))
     prod = dimension_rows(products, "prod_key").select("prod_key", "category_key")
-    q = F.percentile_approx("sales_amt", [0.5, 0.95], accuracy)
-    return (
-        lines.join(prod, "prod_key", "left")
-        .groupBy("category_key")
-        .agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
-        .select(
-            "category_key", "lines",
-            F.col("q")[0].cast(_DEC).alias("amount_p50"),
-            F.col("q")[1].cast(_DEC).alias("amount_p95"),
-        )
-    )
+    amounts = counts.join(prod, "prod_key", "left").groupBy("category_key", "sales_amt").agg(F.sum("n").alias("n"))
+    category = Window.partitionBy("category_key")
+    known = F.when(F.col("sales_amt").isNotNull(), F.col("n"))
+    ranked = amounts.select(
+        "category_key", "sales_amt", "n", F.sum(known).over(category).alias("total"),
+        F.sum(known).over(category.orderBy("sales_amt").rowsBetween(Window.unboundedPreceding, 0)).alias("up_to"))
+
+    def quantile(q: float) -> Column:
+        return F.min(F.when(F.col("up_to") >= F.ceil(q * F.col("total")), F.col("sales_amt"))).cast(_DEC)
+
+    return ranked.groupBy("category_key").agg(
+        F.sum("n").alias("lines"), quantile(0.5).alias("amount_p50"), quantile(0.95).alias("amount_p95"))

@@ -23,6 +23,7 @@ from tallyline.operators import landing, report
 from tallyline.plans.inputs import Tables
 from tallyline.session import work_dir
 from tallyline.sinks.files import as_date, read_metrics, write_metrics, write_snapshot
+from tallyline.sinks.tables import hadoop_path
 from tallyline.sources.schemas import FACT_DATE_COLUMN, SNAPSHOT_TABLES
 from tallyline.sources.snapshots import list_folder, read_checked, read_snapshot_file
 from tallyline.streaming import landing_watch
@@ -64,25 +65,26 @@ def snapshot_export(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 def load_tables(spark: SparkSession, files: dict[str, str], warehouse: str) -> DataFrame:
     """Load each table's header CSV into <warehouse>/<table>, only if every row is clean.
 
+    Rows are counted and checked while the clean ones are written to a staging folder, so
+    each CSV is parsed once and nothing is cached; the table is replaced from there.
     Returns one row per table: rows read, rows rejected, whether it was loaded, and
-    the first failing rule of the first rejected row (null when clean).
+    the alphabetically first rule that any row breaks (null when clean).
     """
     results = []
     for name, path in files.items():
-        checked = read_checked(spark, path, name).persist()
-        try:
-            rows, rejected, rule = checked.agg(
-                F.count(F.lit(1)), F.count("_reject"), F.min("_reject")
-            ).first()
-            loaded = rejected == 0
-            if loaded:
-                schema = SNAPSHOT_TABLES[name][0]
-                checked.select(*schema.names).write.mode("overwrite").parquet(os.path.join(warehouse, name))
-            else:
-                log.warning("table %s not loaded: %d rejected rows, e.g. %s", name, rejected, rule)
-            results.append((name, int(rows), int(rejected), loaded, rule))
-        finally:
-            checked.unpersist()
+        schema, staging, seen = SNAPSHOT_TABLES[name][0], work_dir(spark, f"staged-{name}"), Observation()
+        checked = read_checked(spark, path, name).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.count("_reject").alias("rejected"), F.min("_reject").alias("rule"))
+        checked.where(F.col("_reject").isNull()).select(*schema.names).write.parquet(staging)
+        rows, rejected, rule = (seen.get[part] for part in ("rows", "rejected", "rule"))
+        loaded = rejected == 0
+        if loaded:
+            spark.read.schema(schema).parquet(staging).write.mode("overwrite").parquet(os.path.join(warehouse, name))
+        else:
+            log.warning("table %s not loaded: %d rejected rows, e.g. %s", name, rejected, rule)
+        folder, fs = hadoop_path(spark, staging)
+        fs.delete(folder, True)
+        results.append((name, int(rows), int(rejected), loaded, rule))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_rejected bigint, loaded boolean, first_rule string"
     )

@@ -26,6 +26,18 @@ def test_texts_survive_a_round_trip(spark, tmp_path):
     assert (loaded.rows_read, loaded.rows_rejected, loaded.loaded) == (len(texts), 0, True)
 
 
+def test_a_table_with_rejected_rows_is_not_replaced(spark, tmp_path):
+    warehouse, header = str(tmp_path / "warehouse"), ",".join(PRODUCT.names)
+    files = {}
+    for name, key in (("good", "7"), ("bad", "seven")):
+        path = tmp_path / f"{name}.csv"
+        path.write_text(f"{header}\n1,p,,1.50,b,1,a,1,c,2,s\n{key},q,,1.50,b,1,a,1,c,2,s\n")
+        files[name] = str(path)
+    good, bad = (load_tables(spark, {"product": files[name]}, warehouse).first() for name in ("good", "bad"))
+    assert tuple(good) == ("product", 2, 0, True, None) and tuple(bad) == ("product", 2, 1, False, "type")
+    assert sorted(r.prod_key for r in spark.read.parquet(f"{warehouse}/product").collect()) == [1, 7]
+
+
 def landed(spark, folder, name):
     calendar = [(DAY, "REG", "2", "Tue", 2024, 10, 202410, 3, 202403, 1, 20241)]
     sales = [(1, 7, 1, DAY, 0, Decimal(2), Decimal(3), Decimal(6), None, Decimal(1), Decimal(5), None)]
