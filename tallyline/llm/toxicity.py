@@ -1,8 +1,9 @@
 """Toxicity scores from class-conditional Kneser-Ney models of how words are spelled.
 
 Two models, one of toxic and one of ordinary documents, predict each letter of a word from
-the letters before it. Long contexts are counted for each class, short ones for both
-together, so an expression that is rare in either class is judged by what both share. A
+the letters before it. Long contexts are counted for each class of labelled documents, short
+ones over all documents together, so an expression that is rare in either class is judged by
+how the whole corpus spells. A
 document's score comes from the difference of the two log-likelihoods for each word, over
 the whole text and over its worst passage.
 """
@@ -23,7 +24,7 @@ from pyspark.sql.types import DoubleType
 
 from tallyline.llm.text_arrays import blocks, cut_hash, running_hash, utf8, word_bounds
 
-#: Letters that predict the next one, at most; contexts up to SHARED letters are counted for both classes together.
+#: Letters that predict the next one, at most; contexts up to SHARED letters are counted over all documents together.
 CONTEXT = 6
 SHARED = 2
 DISCOUNT = 0.75
@@ -37,6 +38,8 @@ BLOCK_BYTES = 1 << 19
 FIT_WORDS = 20_000
 #: Scored words that a Python worker remembers before it starts over.
 REMEMBERED_WORDS = 1_000_000
+#: Letter sequences that a task gathers before it passes them on.
+GATHERED_SEQUENCES = 1 << 20
 _START, _END = 2, 3
 
 
@@ -77,6 +80,15 @@ def _count_sequences(words: list[str], counts: np.ndarray, n: int) -> tuple[np.n
                               cut_hash(sums, places - max(n - 1, 0), places + 1), each)])
 
 
+def _shared_sequences(sequences: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """The last n + 1 letters of packed sequences, the context among these, and what is left without its first letter."""
+    letters = sequences.astype(">u4").view(np.uint8)
+    ends, sums = np.arange(4, len(letters) + 1, 4), running_hash(letters)
+    keys, one = np.unique(cut_hash(sums, ends - n - 1, ends), return_index=True)
+    ends = ends[one]
+    return keys, cut_hash(sums, ends - n - 1, ends - 1), cut_hash(sums, ends - max(n, 1), ends), one
+
+
 @dataclass
 class SpellingModels:
     """For each context length and class: discounted probabilities of sequences, and what contexts leave to shorter ones."""
@@ -85,17 +97,21 @@ class SpellingModels:
     contexts: list[list[tuple[np.ndarray, np.ndarray]]]
 
     @classmethod
-    def fit(cls, words: list[str], counts: np.ndarray) -> SpellingModels:
-        """`counts` has a row for each word: how often toxic and ordinary documents use it."""
+    def fit(cls, words: list[str], counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> SpellingModels:
+        """`counts` has a row for each word: how often toxic and ordinary documents use it.
+
+        `shared` holds all sequences of SHARED + 1 letters of the corpus, and how many letters precede each.
+        """
         sequences, contexts, longer = [], [], np.zeros(0, np.uint64)
         for n in range(CONTEXT, -1, -1):  # one length at a time, as the counts take much more room than what stays of them
-            keys, before, shorter, amounts = _merge_sequences([
-                _count_sequences(words[a : a + FIT_WORDS], counts[a : a + FIT_WORDS], n) for a in range(0, len(words), FIT_WORDS)])
+            if n > SHARED:
+                keys, before, _, amounts = _merge_sequences([
+                    _count_sequences(words[a : a + FIT_WORDS], counts[a : a + FIT_WORDS], n) for a in range(0, len(words), FIT_WORDS)])
+            else:  # in how many longer contexts a sequence occurs, for both classes at once
+                keys, before, shorter, one = _shared_sequences(shared[0], n)
+                found = shared[1][one] if n == SHARED else np.bincount(np.searchsorted(keys, longer), minlength=len(keys))
+                amounts, longer = np.repeat(found[:, None].astype(float), 2, axis=1), shorter
             before, context = np.unique(before, return_inverse=True)
-            if n <= SHARED:  # in how many longer contexts a sequence occurs, for both classes at once
-                found = np.bincount(np.searchsorted(keys, longer), minlength=len(keys))
-                amounts = np.repeat(found[:, None].astype(float), 2, axis=1)
-            longer = shorter
             own_sequences, own_contexts = [], []
             for amount in amounts.T:
                 total = np.bincount(context, amount, len(before))
@@ -196,8 +212,10 @@ class ToxicityModel:
     scoring: tuple[np.ndarray, np.ndarray, np.ndarray] | None
 
     @classmethod
-    def fit(cls, texts: list[str], toxic: np.ndarray, worth: np.ndarray) -> ToxicityModel:
-        """Learn from labelled texts. Each half is scored by models of the other half to fit the scoring.
+    def fit(cls, texts: list[str], toxic: np.ndarray, worth: np.ndarray, shared: tuple[np.ndarray, np.ndarray]) -> ToxicityModel:
+        """Learn from labelled texts and the `shared` letter sequences of the corpus.
+
+        Each half is scored by models of the other half to fit the scoring.
 
         `worth` says how many labelled documents each text stands for. Without a word of
         both classes there is nothing to tell them apart by, and all scores are 0.5.
@@ -210,8 +228,8 @@ class ToxicityModel:
             words, counts = _count_words([x for x, o in zip(texts, own) if o], toxic[own])
             if words:
                 others = pa.array([x for x, o in zip(texts, own) if not o], pa.large_string())
-                found[~own] = features(*utf8(others), WordDifferences(SpellingModels.fit(words, counts)))
-        return cls(SpellingModels.fit(*_count_words(texts, toxic)), fit_logistic(found, toxic, worth / worth.mean()))
+                found[~own] = features(*utf8(others), WordDifferences(SpellingModels.fit(words, counts, shared)))
+        return cls(SpellingModels.fit(*_count_words(texts, toxic), shared), fit_logistic(found, toxic, worth / worth.mean()))
 
     def scores(self, texts: pa.Array, words: WordDifferences | None) -> np.ndarray:
         if words is None or self.scoring is None:
@@ -226,10 +244,39 @@ def is_held_out(key: str) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _gather_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different sequences of SHARED + 2 letters in some texts, packed into numbers."""
+    found = np.zeros(0, np.uint32)
+    for batch in batches:
+        data, offsets = utf8(batch.column(0))
+        for a, b in blocks(offsets, BLOCK_BYTES):
+            part = _lowered(data[offsets[a] : offsets[b]])
+            starts, ends, _ = word_bounds(part, offsets[a : b + 1] - offsets[a])
+            letters, places = _spelled(part, starts, ends)
+            packed = np.zeros(len(places), np.uint32)
+            for back in range(SHARED + 1, -1, -1):
+                packed = packed << np.uint32(8) | letters[places - back]
+            found = np.union1d(found, packed)
+            if len(found) > GATHERED_SEQUENCES:
+                yield pa.RecordBatch.from_pydict({"sequence": found.astype(np.int64)})
+                found = found[:0]
+    yield pa.RecordBatch.from_pydict({"sequence": found.astype(np.int64)})
+
+
+def letter_sequences(documents: DataFrame, text: str = "text") -> DataFrame:
+    """(sequence, preceding): all sequences of SHARED + 1 letters in words of the texts, and how many letters precede each.
+
+    A sequence is the number that its bytes make up, so there are at most 2**24 of them, however many the texts.
+    """
+    longer = documents.select(text).mapInArrow(_gather_sequences, "sequence long").distinct()
+    return longer.groupBy((F.col("sequence") % (1 << 8 * (SHARED + 1))).alias("sequence")).agg(F.count(F.lit(1)).alias("preceding"))
+
+
 def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit a model on the labelled documents that are not held out, at most `rows` of each class.
 
+    What the classes share, the short letter sequences, is gathered from all documents.
     Which ones are taken depends on a hash of their keys alone. Labels that are null count
     for nothing; a document with several labels is taken as often.
     """
@@ -241,16 +288,22 @@ def learn(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     found = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(chosen, "key")
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
+        texts, sequences = [], []
+        for batch in batches:
+            labelled = batch["label"].notna()
+            texts.append(batch.loc[labelled, ["key", "text", "label"]])
+            sequences.append(batch.loc[~labelled, ["sequence", "preceding"]].astype("int64"))
+        all_found = pd.concat(texts).sort_values(["key", "text"], kind="stable") if texts else pd.DataFrame()
+        if all_found.empty:
             return
-        all_found = pd.concat(parts).sort_values(["key", "text"], kind="stable")
+        shared = pd.concat(sequences).sort_values("sequence")
         toxic = all_found["label"].to_numpy() == 1
         worth = np.where(toxic, sizes.get(1, 0) / max(toxic.sum(), 1), sizes.get(0, 0) / max((~toxic).sum(), 1))
-        yield pd.DataFrame({"model": [pickle.dumps(ToxicityModel.fit(all_found["text"].tolist(), toxic, worth))]})
+        yield pd.DataFrame({"model": [pickle.dumps(ToxicityModel.fit(
+            all_found["text"].tolist(), toxic, worth, (shared["sequence"].to_numpy(), shared["preceding"].to_numpy())))]})
 
-    # One executor fits the models, whose memory the driver need not have; the rows are bounded by `rows`.
-    fitted = found.repartition(1).mapInPandas(fit, "model binary").collect()
+    # One executor fits the models, whose memory the driver need not have; texts are bounded by `rows`, sequences by their length.
+    fitted = found.unionByName(letter_sequences(documents, text), allowMissingColumns=True).repartition(1).mapInPandas(fit, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else ToxicityModel(None, None)
 
 
@@ -270,7 +323,10 @@ def toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def score_documents(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                     threshold: float = THRESHOLD) -> DataFrame:
-    """(key, held_out, score, predicted) of every document, by a model of the labels that are not held out."""
+    """(key, held_out, score, predicted) of every document, by a model of the labels that are not held out.
+
+    Null and empty texts get the score of a text without a word; repeated rows are scored each.
+    """
     model = learn(documents, labels, key, text)
     return documents.select(F.col(key), is_held_out(key).alias("held_out"), toxicity(documents, model, text).alias("score")).select(
         key, "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

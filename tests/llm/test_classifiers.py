@@ -2,10 +2,11 @@
 
 import random
 import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyline.llm.toxicity import score_documents, without_toxic
+from tallyline.llm.toxicity import letter_sequences, score_documents, without_toxic
 from tallyline.llm.url_filter import Rule, judge
 
 PARTS = ["ba", "ke", "li", "mo", "nu", "sha", "tor", "vin"]
@@ -35,6 +36,16 @@ def test_toxic_documents_are_found_in_held_out_rows(spark):
     assert {(r.score, r.predicted) for r in unlabelled} == {(0.5, 0)}
 
 
+def test_shared_sequences_come_from_all_documents(spark):
+    texts = ["Abba ab", None, "", "ab", "für  ba\tba", " "]
+    got = {r["sequence"]: r.preceding for r in letter_sequences(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2)).collect()}
+    longer = set()
+    for word in " ".join(t or "" for t in texts).lower().encode().split():
+        marked = b"\x02" * 3 + word + b"\x03"
+        longer |= {marked[i : i + 4] for i in range(len(marked) - 3)}
+    assert got == Counter(int.from_bytes(s[1:], "big") for s in longer)
+
+
 def test_rules_and_models_judge_urls(spark):
     good = [(i, f"https://news.site{i % 7}.com/story/{i}?q=://net/") for i in range(300)]
     spam = [(1000 + i, f"http://casino-{i}.win.net/pills/{i}#x") for i in range(300)]
