@@ -3,9 +3,10 @@
 Each round hangs every vertex below the smallest vertex it can see, first over its
 larger neighbours and then over its smaller ones. Paths shorten by a constant factor
 per round, so the number of rounds grows with the logarithm of the longest chain,
-whatever the size of the input. The driver only reads one count and one checksum per
-round; each round is checkpointed to the shared folder, so lineage stays short and a
-lost executor costs one round at most.
+whatever the size of the input. The driver only reads one count, one checksum and the
+hubs of a round; each round is checkpointed to the shared folder, so lineage stays short and a
+lost executor costs one round at most. Hubs, vertices with a large share of all edges, would
+fill a task each; their few rows are broadcast, and their neighbours stay spread.
 """
 
 from __future__ import annotations
@@ -15,17 +16,31 @@ from pyspark.sql import functions as F
 
 from tallyline.session import ensure_checkpoint_dir
 
+#: A hub has more larger neighbours than this, and than this part of all edges; so there are fewer hubs than this.
+HUB_LINKS = 1000
 
-def _larger_to_least(pairs: DataFrame, keys: list[str]) -> DataFrame:
+
+def _hubs(pairs: DataFrame, keys: list[str], edges: int) -> DataFrame | None:
+    """The hubs among the vertices that `pairs` link to, if there are any."""
+    if edges <= HUB_LINKS:
+        return None
+    sizes = pairs.groupBy(*keys, F.col("v").alias("u")).agg(F.count(F.lit(1)).alias("links"))
+    hubs = sizes.where(F.col("links") > max(HUB_LINKS, edges // HUB_LINKS)).drop("links")
+    found = hubs.collect()
+    return pairs.sparkSession.createDataFrame(found, hubs.schema) if found else None
+
+
+def _larger_to_least(pairs: DataFrame, keys: list[str], hubs: DataFrame | None) -> DataFrame:
     """For each vertex, link its larger neighbours to the least vertex among it and them."""
     both = pairs.unionByName(pairs.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy(*keys, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(least, [*keys, "u"])
-        .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    larger, on = both.where(F.col("v") > F.col("u")), [*keys, "u"]
+    if hubs is None:
+        joined = larger.join(least, on)
+    else:
+        of_hubs = F.broadcast(least.join(F.broadcast(hubs), on, "left_semi"))
+        joined = larger.join(of_hubs, on).unionByName(larger.join(F.broadcast(hubs), on, "left_anti").join(least, on))
+    return joined.select(*keys, F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _smaller_to_least(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,7 +71,8 @@ def components(edges: DataFrame, group: str | None = None, src: str = "src", dst
         state = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "u", "v").cast("decimal(38,0)"))).first()
         if state[0] == 0 or state == before:
             break
-        pairs, before = _smaller_to_least(_larger_to_least(pairs, keys), keys).checkpoint(), state
+        linked = _larger_to_least(pairs, keys, _hubs(pairs, keys, state[0]))
+        pairs, before = _smaller_to_least(linked, keys).checkpoint(), state
     vertices = given.select(*keys, F.col("u").alias("vertex")).union(given.select(*keys, "v")).distinct()
     stars = pairs.select(*keys, F.col("u").alias("vertex"), F.col("v").alias("label"))
     return vertices.join(stars, [*keys, "vertex"], "left").select(

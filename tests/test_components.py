@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyline.operators import graph
 from tallyline.operators.graph import components
 
 
@@ -24,3 +25,12 @@ def test_groups_loops_and_nulls(spark):
 
 def test_no_edges(spark):
     assert components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_neighbours_of_hubs_join_the_same_component(spark, monkeypatch):
+    links = [(0, i) for i in range(1, 300)] + [(500 + i, 900) for i in range(200)] + [(299, 1000), (1000, 1001), (2000, 2001)]
+    edges = spark.createDataFrame([(g, a, b) for g in "xy" for a, b in links], "g string, src long, dst long")
+    want = {tuple(r) for r in components(edges, "g").collect()}
+    monkeypatch.setattr(graph, "HUB_LINKS", 50)
+    assert {tuple(r) for r in components(edges, "g").collect()} == want
+    assert {label for _, vertex, label in want if vertex in (299, 1001)} == {0} and ("x", 900, 500) in want
