@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyline.operators import cdc
-from tallyline.plans import changes, poll_jobs, retail_report
+from tallyline.plans import changes, poll_jobs, retail_report, streams
 from tallyline.streaming import cdc_upsert, poll_ingest, sales_totals
 from tallyline.sources.tables import stream_table
 
@@ -107,3 +107,18 @@ def test_merge_of_any_cut_equals_whole_log(spark, odd):
         merged = changes.cdc_merge_batch(spark, log.where(log.offset_id < offset), log.where(log.offset_id >= offset))
         _same(merged, whole)
     assert cdc.KEY == ["routeId", "record_id"]
+
+
+@pytest.mark.parametrize("job, table", [
+    (streams.cdc_stream_upsert, "bus_changes"),
+])
+def test_a_table_may_be_a_folder_of_files(spark, sf001, feed, tmp_path, job, table):
+    rows = pq.read_table(os.path.join(sf001, f"{table}.parquet")).slice(0, 400)
+    folder, one = os.path.join(feed, f"{table}.parquet"), str(tmp_path / "one")
+    os.mkdir(folder)
+    os.mkdir(one)
+    pq.write_table(rows, os.path.join(one, f"{table}.parquet"))
+    for part in (0, 1):
+        pq.write_table(rows.slice(200 * part, 200), os.path.join(folder, f"part-{part}.parquet"))
+    got = job(spark, feed).collect()
+    assert got and sorted(map(str, got)) == sorted(map(str, job(spark, one).collect()))
