@@ -116,6 +116,7 @@ def test_merge_of_any_cut_equals_whole_log(spark, odd):
     (streams.poll_stream_ingest, "route_polls"),
     (streams.route_speed_stream_watermarked, "bus_changes"),
     (streams.sales_stream_daily_totals, "store_sales"),
+    (streams.silent_vehicle_alerts, "service_reports"),
 ])
 def test_a_table_may_be_a_folder_of_files(spark, sf001, feed, tmp_path, job, table):
     rows = pq.read_table(os.path.join(sf001, f"{table}.parquet")).slice(0, 400)
