@@ -41,6 +41,12 @@ def test_links_are_all_pairs_within_the_distance(spark):
         assert {tuple(r) for r in links(frame, most).collect()} == want
 
 
+def test_keys_of_segments_are_not_broadcast(spark, capsys):
+    links(spark.range(4).withColumnRenamed("id", "print")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_get_the_smallest_reachable_key(spark):
     draw = random.Random(5)
     base = [f"w{draw.randrange(10**6)}" for _ in range(900)]
